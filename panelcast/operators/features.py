@@ -21,7 +21,11 @@ PANDEMIC_YEAR = 2020
 TRAIN_END = "2024-12-31 18:00:00"
 MICROS_PER_DAY = 86_400_000_000
 
-BY_ZONE = Window.partitionBy("cod_postal").orderBy("datetime")
+
+
+def by_zone() -> Window:
+    """Rows of one zone in time order; shared by all per-zone windows."""
+    return Window.partitionBy("cod_postal").orderBy("datetime")
 
 
 def _ts(s: str) -> Column:
@@ -108,7 +112,7 @@ def full_frame_mean(c: Column, w: Window, size: int) -> Column:
 
 
 def thermal_inertia(p: DataFrame, size: int = 12) -> DataFrame:
-    w = BY_ZONE.rowsBetween(-(size - 1), 0)
+    w = by_zone().rowsBetween(-(size - 1), 0)
     c = cdd(F.col("temp_mean"))
     base = p.select("cod_postal", "datetime", c.alias("_cdd"))
     return base.select("cod_postal", "datetime",
@@ -121,7 +125,7 @@ def fill_forward_backward(p: DataFrame, cols=("humedad_mean", "es_festivo", "tem
     The backward pass is a running frame in descending time order, so no
     frame reaches to the end of the partition.
     """
-    fwd = BY_ZONE.rowsBetween(Window.unboundedPreceding, 0)
+    fwd = by_zone().rowsBetween(Window.unboundedPreceding, 0)
     bwd = Window.partitionBy("cod_postal").orderBy(F.desc("datetime")) \
         .rowsBetween(Window.unboundedPreceding, 0)
     step1 = p.select("cod_postal", "datetime",
@@ -133,7 +137,7 @@ def fill_forward_backward(p: DataFrame, cols=("humedad_mean", "es_festivo", "tem
 def interpolate_covariates(p: DataFrame,
                            cols=("temp_mean", "humedad_mean", "viento_mean", "irradiancia_mean")) -> DataFrame:
     """Linear interpolation in elapsed time per zone; edges take the nearest value."""
-    fwd = BY_ZONE.rowsBetween(Window.unboundedPreceding, 0)
+    fwd = by_zone().rowsBetween(Window.unboundedPreceding, 0)
     bwd = Window.partitionBy("cod_postal").orderBy(F.desc("datetime")) \
         .rowsBetween(Window.unboundedPreceding, 0)
     t = F.unix_micros(F.col("datetime").cast("timestamp")).cast("double")
@@ -158,11 +162,11 @@ def interpolate_covariates(p: DataFrame,
 
 def demand_lags(z: DataFrame, lags=(1, 2, 3, 4, 28, 56), window: int = 28) -> DataFrame:
     target = F.col("mwh_total").cast("double")
-    w_prev = BY_ZONE.rowsBetween(-window, -1)
+    w_prev = by_zone().rowsBetween(-window, -1)
     mean = F.when(F.count(target).over(w_prev) == window, F.avg(target).over(w_prev))
     std = F.when(F.count(target).over(w_prev) == window, F.stddev_samp(target).over(w_prev))
     return z.select("cod_postal", "datetime",
-                    *[F.lag(target, k).over(BY_ZONE).alias(f"lag_{k}") for k in lags],
+                    *[F.lag(target, k).over(by_zone()).alias(f"lag_{k}") for k in lags],
                     mean.alias("rolling_mean_7d"), std.alias("rolling_std_7d"))
 
 
@@ -211,8 +215,8 @@ def regularize_series(z: DataFrame, step_hours: int = 6) -> DataFrame:
 def sequence_samples(z: DataFrame, lags: int = 28, steps: int = 12) -> DataFrame:
     """Windows of ``lags`` past and ``steps`` future targets, complete only."""
     target = F.col("mwh_total").cast("double")
-    past_w = BY_ZONE.rowsBetween(-lags, -1)
-    fut_w = BY_ZONE.rowsBetween(0, steps - 1)
+    past_w = by_zone().rowsBetween(-lags, -1)
+    fut_w = by_zone().rowsBetween(0, steps - 1)
     out = z.select("cod_postal", F.col("datetime").alias("origin"),
                    F.collect_list(target).over(past_w).alias("past"),
                    F.collect_list(target).over(fut_w).alias("future"))

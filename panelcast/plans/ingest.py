@@ -98,3 +98,7 @@ def catalog_resources(spark: SparkSession, root: str) -> DataFrame:
     """Downloadable resources of the demand dataset's catalogue entry."""
     out, obs = _catalog_resources(read_feed(spark, root, "feed_catalog"))
     return out
+
+
+CATALOG_RESOURCES_SQL = """
+SELECT name, resource_id, url FROM feed_catalog WHERE url IS NOT NULL AND length(trim(url)) > 0"""
