@@ -83,7 +83,7 @@ def clean_weather(raw: DataFrame, observation: Observation | None = None) -> Dat
                                "codi_estacio", "value")).alias("r"))
            .select("r.codi_estacio", "r.codi_variable", "r.reading_time", "r.value")
            .where(F.col("reading_time").isNotNull() & F.col("codi_estacio").isNotNull()))
-    aggs = [F.avg(F.when(F.col("codi_variable") == code, F.col("value"))).alias(name)
+    aggs = [F.round(F.avg(F.when(F.col("codi_variable") == code, F.col("value"))), 6).alias(name)
             for code, name in WEATHER_VARIABLES.items()]
     return (one.groupBy("codi_estacio", "reading_time").agg(*aggs)
             .select("codi_estacio", "reading_time", "viento", "temp", "humedad",

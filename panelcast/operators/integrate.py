@@ -51,16 +51,23 @@ def zone_block_totals(clean_demand: DataFrame) -> DataFrame:
                     F.when(any_value, total).cast("bigint").alias("mwh_total"), *sectors))
 
 
+# Decimals kept by averaged readings: readings carry at most three, so rounding
+# the means here removes only summation-order noise and makes the values
+# independent of how the rows were partitioned.
+MEAN_DIGITS = 6
+
+
 def weather_blocks(clean_weather: DataFrame, hours: int = 6) -> DataFrame:
     """Resample station readings to clock blocks labelled by their start."""
+    r = lambda c: F.round(c, MEAN_DIGITS)
     return (clean_weather
             .withColumn("datetime", block_start("reading_time", hours))
             .groupBy("codi_estacio", "datetime")
-            .agg(F.avg("temp").alias("temp_mean"), F.max("temp").alias("temp_max"),
-                 F.min("temp").alias("temp_min"), F.avg("humedad").alias("humedad_mean"),
-                 F.avg("viento").alias("viento_mean"),
-                 F.coalesce(F.sum("precipitacion"), F.lit(0.0)).alias("precipitacion_sum"),
-                 F.avg("irradiancia").alias("irradiancia_mean")))
+            .agg(r(F.avg("temp")).alias("temp_mean"), F.max("temp").alias("temp_max"),
+                 F.min("temp").alias("temp_min"), r(F.avg("humedad")).alias("humedad_mean"),
+                 r(F.avg("viento")).alias("viento_mean"),
+                 r(F.coalesce(F.sum("precipitacion"), F.lit(0.0))).alias("precipitacion_sum"),
+                 r(F.avg("irradiancia")).alias("irradiancia_mean")))
 
 
 def calendar_columns(df: DataFrame, ts: str = "datetime") -> DataFrame:

@@ -126,11 +126,11 @@ weather_one AS (
 ),
 clean_weather AS (
   SELECT codi_estacio, reading_time,
-         avg(value) FILTER (WHERE codi_variable = '30') AS viento,
-         avg(value) FILTER (WHERE codi_variable = '32') AS temp,
-         avg(value) FILTER (WHERE codi_variable = '33') AS humedad,
-         avg(value) FILTER (WHERE codi_variable = '35') AS precipitacion,
-         avg(value) FILTER (WHERE codi_variable = '36') AS irradiancia
+         round(avg(value) FILTER (WHERE codi_variable = '30'), 6) AS viento,
+         round(avg(value) FILTER (WHERE codi_variable = '32'), 6) AS temp,
+         round(avg(value) FILTER (WHERE codi_variable = '33'), 6) AS humedad,
+         round(avg(value) FILTER (WHERE codi_variable = '35'), 6) AS precipitacion,
+         round(avg(value) FILTER (WHERE codi_variable = '36'), 6) AS irradiancia
   FROM weather_one GROUP BY codi_estacio, reading_time
 )"""
 
@@ -138,10 +138,10 @@ WEATHER_BLOCKS_SQL = CLEAN_WEATHER_SQL + r""",
 wb AS (
   SELECT codi_estacio,
          date_trunc('day', reading_time) + to_hours(CAST(floor(hour(reading_time) / 6) * 6 AS INTEGER)) AS datetime,
-         avg(temp) AS temp_mean, max(temp) AS temp_max, min(temp) AS temp_min,
-         avg(humedad) AS humedad_mean, avg(viento) AS viento_mean,
-         coalesce(sum(precipitacion), 0.0) AS precipitacion_sum,
-         avg(irradiancia) AS irradiancia_mean
+         round(avg(temp), 6) AS temp_mean, max(temp) AS temp_max, min(temp) AS temp_min,
+         round(avg(humedad), 6) AS humedad_mean, round(avg(viento), 6) AS viento_mean,
+         round(coalesce(sum(precipitacion), 0.0), 6) AS precipitacion_sum,
+         round(avg(irradiancia), 6) AS irradiancia_mean
   FROM clean_weather GROUP BY ALL
 )"""
 
