@@ -118,3 +118,44 @@ def inverse_normal(p):
     qu = F.sqrt(-2 * F.log(1 - p))
     upper = -poly(c, qu) / (poly(d, qu) * qu + 1)
     return F.when(p < p_low, lower).when(p > 1 - p_low, upper).otherwise(central)
+
+
+def signed_rank_p(n, w_plus, tie_term):
+    """Column: two-sided p of the Wilcoxon signed-rank statistic.
+
+    With at most 50 non-zero pairs and no tied absolute differences
+    (``tie_term`` = Σ(t³ − t) over tie groups is 0) the exact null
+    distribution of W+ is used; otherwise the normal approximation with the
+    tie-corrected variance and no continuity correction.
+    """
+    tails = _tails
+
+    def exact(m: int, w: float) -> float:
+        top = m * (m + 1) // 2
+        counts = [0] * (top + 1)
+        counts[0] = 1
+        for k in range(1, m + 1):
+            for s in range(top, k - 1, -1):
+                counts[s] += counts[s - k]
+        total = float(2 ** m)
+        lo = sum(counts[: int(math.floor(w)) + 1]) / total
+        hi = sum(counts[int(math.ceil(w)):]) / total
+        return min(1.0, 2.0 * min(lo, hi))
+
+    def f(ns: pd.Series, ws: pd.Series, ts: pd.Series) -> pd.Series:
+        nsf, _ = tails()
+        out = []
+        for m, w, t in zip(ns, ws, ts):
+            if pd.isna(m) or pd.isna(w) or m <= 0:
+                out.append(float("nan"))
+                continue
+            m, t = int(m), float(0.0 if pd.isna(t) else t)
+            if m <= 50 and t == 0:
+                out.append(exact(m, float(w)))
+                continue
+            mean = m * (m + 1) / 4.0
+            var = m * (m + 1) * (2 * m + 1) / 24.0 - t / 48.0
+            out.append(float("nan") if var <= 0 else min(1.0, 2.0 * nsf(abs(w - mean) / math.sqrt(var))))
+        return pd.Series(out, dtype="float64")
+
+    return pandas_udf(f, T.DoubleType())(n, w_plus, tie_term)

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.distributions import signed_rank_p
+from panelcast.functions.ranks import value_positions
+
 TRAIN_END = "2024-12-31 18:00:00"
 VALIDATION_START = "2025-01-01 00:00:00"
 VALIDATION_END = "2025-09-30 18:00:00"
@@ -140,3 +143,36 @@ def multi_horizon_naive(z: DataFrame, horizons=(4, 8, 12)) -> DataFrame:
     return per_zone.groupBy("horizon").agg(F.median("r2").alias("median_r2"),
                                            F.avg("r2").alias("mean_r2"),
                                            F.count(F.lit(1)).alias("n_series"))
+
+
+def paired_comparison(scores: DataFrame, model_a: str = "seasonal_naive",
+                      model_b: str = "last_value") -> DataFrame:
+    """Wilcoxon signed-rank comparison of two models on per-zone R².
+
+    Zones count when both models have an R²; zero differences are dropped
+    and |d| is ranked with mid-ranks for ties (distributed, no single-task
+    sort).  One row: n, the positive and negative rank sums, wins of each
+    model, each model's median R² and the two-sided p.
+    """
+    pairs = (scores.where(F.col("model").isin(model_a, model_b))
+             .groupBy("cod_postal")
+             .agg(F.max(F.when(F.col("model") == model_a, F.col("r2"))).alias("r2_a"),
+                  F.max(F.when(F.col("model") == model_b, F.col("r2"))).alias("r2_b"))
+             .where(F.col("r2_a").isNotNull() & F.col("r2_b").isNotNull())
+             .withColumn("d", F.col("r2_a") - F.col("r2_b"))
+             .withColumn("abs_d", F.abs("d")))
+    ranks = value_positions(pairs.where(F.col("d") != 0), "abs_d")
+    ranked = pairs.join(ranks.withColumnRenamed("value", "abs_d"), "abs_d", "left")
+    nz = F.col("d") != 0
+    out = ranked.agg(
+        F.count_if(nz).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("d") > 0, F.col("mid_rank"))), F.lit(0.0)).alias("w_plus"),
+        F.coalesce(F.sum(F.when(F.col("d") < 0, F.col("mid_rank"))), F.lit(0.0)).alias("w_minus"),
+        F.count_if(F.col("d") > 0).alias("wins_a"), F.count_if(F.col("d") < 0).alias("wins_b"),
+        # each of a tie group's t rows adds t² − 1, so the group adds t³ − t
+        F.coalesce(F.sum(F.when(nz, F.pow(F.col("cnt").cast("double"), 2) - 1)), F.lit(0.0)).alias("_ties"),
+        F.median("r2_a").alias("median_a"), F.median("r2_b").alias("median_b"))
+    return out.select("n", F.col("w_plus").cast("double").alias("w_plus"),
+                      F.col("w_minus").cast("double").alias("w_minus"), "wins_a", "wins_b",
+                      "median_a", "median_b",
+                      signed_rank_p(F.col("n"), F.col("w_plus"), F.col("_ties")).alias("p"))

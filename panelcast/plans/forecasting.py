@@ -45,6 +45,11 @@ def multi_horizon_naive(spark: SparkSession, root: str) -> DataFrame:
     return forecast.multi_horizon_naive(demand_blocks(spark, root))
 
 
+def paired_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Signed-rank test of seasonal-naive against last-value on per-zone R²."""
+    return forecast.paired_comparison(forecast.baseline_scores(demand_blocks(spark, root)))
+
+
 def peak_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Per-zone p90 peak threshold from history before scoring."""
     return alerts.peak_thresholds(demand_blocks(spark, root))
