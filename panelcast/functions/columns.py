@@ -32,9 +32,18 @@ def pad_code(c, width: int = 5) -> Column:
     return F.when(F.length(s) < width, F.lpad(s, width, "0")).otherwise(s)
 
 
+# The characters a regular-expression ``\s`` matches: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind.
+
+    A set trim instead of a regular expression: the same characters go, at the
+    cost of one pass over each end of the text.
+    """
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
 
 
 def compose_accents(c) -> Column:
@@ -44,7 +53,8 @@ def compose_accents(c) -> Column:
     composing a vowel followed by a combining acute or grave accent makes the
     comparison equal to one on NFC-normalised text.
     """
-    out = col_(c)
+    text = col_(c)
+    out = text
     pairs = [("a", "á", "à"), ("e", "é", "è"), ("i", "í", "ì"),
              ("o", "ó", "ò"), ("u", "ú", "ù"),
              ("A", "Á", "À"), ("E", "É", "È"), ("I", "Í", "Ì"),
@@ -52,7 +62,10 @@ def compose_accents(c) -> Column:
     for base, acute, grave in pairs:
         out = F.replace(out, F.lit(base + "́"), F.lit(acute))
         out = F.replace(out, F.lit(base + "̀"), F.lit(grave))
-    return out
+    # Almost every label is already composed: only text holding a combining
+    # accent pays for the twenty replacements.
+    has_mark = F.contains(text, F.lit("́")) | F.contains(text, F.lit("̀"))
+    return F.when(has_mark, out).otherwise(text)
 
 
 def canonical_label(c, labels: list[str]) -> Column:

@@ -54,35 +54,23 @@ def clean_demand(raw: DataFrame, observation: Observation | None = None) -> Data
                     "valor", "received_at")
             .where(F.col("datetime").isNotNull() & F.col("cod_postal").isNotNull()
                    & F.col("sector_economic").isNotNull()))
-    # Hash partitioning on (zone, block) satisfies both this de-duplication
-    # and the sector pivot that follows it, so the raw rows shuffle once.
+    # Hash partitioning on (zone, block) satisfies both de-duplication steps
+    # and the sector pivot that follows them, so the raw rows shuffle once.
+    # Step one keeps the largest value per key and arrival time (nulls lose);
+    # step two takes the value of the latest arrival.  Both are hash
+    # aggregates over fixed-width buffers, with no sort of the raw rows.
+    # A missing arrival time sorts below every real one.
+    arrival = F.coalesce(F.unix_micros(F.col("received_at").cast("timestamp")),
+                         F.lit(_NO_ARRIVAL))
     keyed = rows.repartition("cod_postal", "datetime")
-    latest = F.max(latest_value_key("received_at", "valor")).alias("_k")
-    return (keyed.groupBy("datetime", "cod_postal", "sector_economic").agg(latest)
-            .select("datetime", "cod_postal", "sector_economic",
-                    latest_value_from_key("_k").alias("mwh")))
+    key = ["datetime", "cod_postal", "sector_economic"]
+    per_arrival = (keyed.groupBy(*key, arrival.alias("_arrival"))
+                   .agg(F.max("valor").alias("valor")))
+    return (per_arrival.groupBy(*key)
+            .agg(F.max_by("valor", "_arrival").cast("bigint").alias("mwh")))
 
 
-# (arrival time, value) packed into one decimal whose order is "later arrival
-# first, then larger value, null values lowest": a plain max over it is a hash
-# aggregate, where a max over a struct would sort every raw row.
-_VALUE_SHIFT = 2 ** 63 + 1
-_TIME_SCALE = 10 ** 20
-
-
-def _dec(n: int):
-    return F.lit(str(n)).cast("decimal(38,0)")
-
-
-def latest_value_key(time_col: str, value_col: str):
-    t = F.unix_micros(F.col(time_col).cast("timestamp")).cast("decimal(38,0)")
-    v = F.when(F.col(value_col).isNotNull(), F.col(value_col).cast("decimal(38,0)") + _dec(_VALUE_SHIFT))
-    return t * _dec(_TIME_SCALE) + F.coalesce(v, _dec(0))
-
-
-def latest_value_from_key(key_col: str):
-    rest = F.pmod(F.col(key_col), _dec(_TIME_SCALE))
-    return F.when(rest > 0, (rest - _dec(_VALUE_SHIFT)).cast("bigint"))
+_NO_ARRIVAL = -(2 ** 63)
 
 
 def clean_weather(raw: DataFrame, observation: Observation | None = None) -> DataFrame:

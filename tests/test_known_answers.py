@@ -43,6 +43,21 @@ def test_clean_demand_slots_padding_and_latest_value(spark):
                     ("08004", "Serveis"): (ts("2025-01-01 18:00:00"), 7)}
 
 
+def test_clean_demand_odd_labels_and_missing_arrival_times(spark):
+    # Made-up feed rows: a tab-padded label with a decomposed accent, a key
+    # whose arrivals are all missing and a key mixing missing and real ones.
+    raw = spark.createDataFrame([
+        (2025, "2025-01-02", 8010, "08019", "\tIndu\u0301stria\u000b", "De 00:00:00 a 05:59:59 h", 4, None),
+        (2025, "2025-01-02", 8011, "08019", "Serveis", "De 00:00:00 a 05:59:59 h", 10, None),
+        (2025, "2025-01-02", 8011, "08019", "Serveis", "De 00:00:00 a 05:59:59 h", 12, None),
+        (2025, "2025-01-02", 8012, "08019", "Serveis", "De 00:00:00 a 05:59:59 h", 50, None),
+        (2025, "2025-01-02", 8012, "08019", "Serveis", "De 00:00:00 a 05:59:59 h", 20, ts("2025-02-01 00:00:00")),
+    ], "any bigint, data string, codi_postal bigint, codi_municipi string, sector_economic string, "
+       "tram_horari string, valor bigint, received_at timestamp_ntz")
+    rows = {(r.cod_postal, r.sector_economic): r.mwh for r in clean.clean_demand(raw).collect()}
+    assert rows == {("08010", "Indústria"): 4, ("08011", "Serveis"): 12, ("08012", "Serveis"): 20}
+
+
 def test_clean_weather_keeps_valid_and_unknown_status(spark):
     raw = spark.createDataFrame([
         ("a1", "D5", "32", "2019-01-01T00:00:00.000", "14.1", "V", "SH", ts("2019-01-01 01:00:00")),
