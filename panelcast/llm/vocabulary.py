@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: White space as the tokenizers' patterns see it: Python's, without \x1c to \x1f.
@@ -34,7 +34,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class _Memory(dict):
     """Encoded pieces; starts afresh when it holds ``limit`` of them."""
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(path)
@@ -47,10 +47,12 @@ class _Memory(dict):
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of one pre-token, given in plain letters and at most one leading space."""
-        for ch in word:
-            if ord(ch) not in self.mapped:
-                self.mapped[ord(ch)] = self.byte_level.pre_tokenize_str(ch)[0][0]
-        return [t.id for t in self.model.tokenize(word.translate(self.mapped))]
+        if word[0] == " " or not word.isascii():
+            for ch in word:
+                if ord(ch) not in self.mapped:
+                    self.mapped[ord(ch)] = self.byte_level.pre_tokenize_str(ch)[0][0]
+            word = word.translate(self.mapped)
+        return [t.id for t in self.model.tokenize(word)]
 
     def keep(self, piece: str, value):
         if len(self) >= self.limit:
@@ -74,19 +76,23 @@ class TokenCounts(_Memory):
 class WordIds(_Memory):
     """Packed ids of a word, for lower-casing vocabularies that drop white space."""
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         super().__init__(path, limit)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
+        self.code = "H" if self.dtype == "<u2" else "I"
 
     def __missing__(self, word: str) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word)
-        if plain and plain[2]:
-            return self.keep(word, self[plain[1]] + self[plain[2]])
-        lower = word.lower() if plain else word
-        if plain and lower != word:
-            return self.keep(word, self[lower])
-        ids = self.word_ids(word) if plain else self.library_ids(word)
-        return self.keep(word, np.asarray(ids, self.dtype).tobytes())
+        if not (word.isascii() and word.isalpha()):
+            plain = PLAIN_WORD.fullmatch(word)
+            if not plain:
+                return self.keep(word, self.packed(self.library_ids(word)))
+            if plain[2]:
+                return self.keep(word, self[plain[1]] + self[plain[2]])
+        lower = word.lower()
+        return self.keep(word, self[lower] if lower != word else self.packed(self.word_ids(word)))
+
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text without special tokens, packed as ``dtype``."""
