@@ -27,6 +27,8 @@ FIRST_KEYS = 2
 #: Nodes of one bucket compared in one task.  Larger buckets are cut into blocks of about
 #: this many, and every two blocks meet, so no link is lost and no task holds them all.
 BLOCK = 4096
+#: Texts whose shingles leave a Python worker together.
+ROWS_AT_ONCE = 500
 
 
 def _described(documents: DataFrame, size: int) -> DataFrame:
@@ -62,7 +64,7 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
         F.xxhash64("key", "meets").alias("task"), "node", "label", "shingles")
 
     def search(batches):
-        rows = (r for b in batches for r in zip(b["task"], b["node"], b["label"], b["shingles"]))
+        rows = (r for b in batches for r in zip(b["task"], b["node"], b["label"], b["shingles"]) if r[3])
         for _, group in groupby(rows, key=lambda r: r[0]):
             _, nodes, labels, shingles = zip(*group)
             if len(nodes) < 2:
@@ -99,13 +101,16 @@ def near_copies(documents: DataFrame, size: int = 5, similarity: Fraction = Frac
     members = corpus.written(placed.join(shared, "key").select(
         "key", "k", "node", F.ceil(F.col("n") / BLOCK).cast("long").alias("n_blocks")), "members")
 
-    @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, size).tobytes() for t in texts])
+    def shingles(batches):
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at:at + ROWS_AT_ONCE]
+                found = [shingle_set(t, size).tobytes() for t in part["text"]]
+                yield pd.DataFrame({"node": part["node"].array, "shingles": found})
 
     nodes = members.select("node").distinct()
-    sets = corpus.written(documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(
-        nodes, "node", "left_semi").select("node", shingles("text").alias("shingles")).where("length(shingles) > 0"), "sets")
+    texts = documents.where("text is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
+    sets = corpus.written(texts.join(nodes, "node", "left_semi").mapInPandas(shingles, "node long, shingles binary"), "sets")
 
     first = members.where(F.col("k") < FIRST_KEYS).withColumn("label", F.col("node"))
     edges = components(_links(first, sets, similarity))
