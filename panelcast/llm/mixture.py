@@ -112,8 +112,8 @@ def fit_rates(judged: DataFrame, targets: np.ndarray, most: float = 1.0) -> list
 
     They minimise the squared relative errors of the domains' expected tokens, with
     rates from 0 to ``most``.  Only one sum per domain and task comes to the driver in a
-    step.  The domain with the most tokens for its target is to be used once; the
-    others follow from it.
+    step.  The domain with the largest target is to be used once; the others follow
+    from it.
     """
     names = [f"d{k}" for k in range(len(targets))]
 
@@ -129,7 +129,8 @@ def fit_rates(judged: DataFrame, targets: np.ndarray, most: float = 1.0) -> list
 
     moves: list[np.ndarray] = []
     base = now = expected(moves)
-    wanted = np.divide(base, targets, out=np.zeros(len(targets)), where=targets > 0).max() * targets
+    main = int(targets.argmax())
+    wanted = base[main] / max(targets[main], 1e-12) * targets
     if most <= 1:
         wanted = np.minimum(wanted, base)
     scale, before = np.maximum(base, 1.0), np.inf

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import corpus
 from panelcast.llm.components import components
+from panelcast.llm.id_filter import matching
 from panelcast.llm.shingles import least_hashes, mixed, shingle_set
 from panelcast.llm.signature_tree import Components, links
 
@@ -110,7 +111,7 @@ def near_copies(documents: DataFrame, size: int = 5, similarity: Fraction = Frac
 
     nodes = members.select("node").distinct()
     texts = documents.where("text is not null").select(F.col("doc_id").cast("long").alias("node"), "text")
-    sets = corpus.written(texts.join(nodes, "node", "left_semi").mapInPandas(shingles, "node long, shingles binary"), "sets")
+    sets = corpus.written(matching(texts, nodes, "node").mapInPandas(shingles, "node long, shingles binary"), "sets")
 
     first = members.where(F.col("k") < FIRST_KEYS).withColumn("label", F.col("node"))
     edges = components(_links(first, sets, similarity))
