@@ -2,45 +2,49 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from math import log1p
+from operator import eq
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import corpus
 
 #: Labelled documents that are fitted at most.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 4000
 #: Score from which a document counts as good.
 GOOD_FROM = 0.3
-TREES, DEPTH, LEAST_ROWS = 60, 3, 10
-
-
-def statistics(text: Column) -> dict[str, Column]:
-    """Named statistics of a text, all 0 for a null or empty one."""
-    text = F.coalesce(text, F.lit(""))
-    length = F.greatest(F.char_length(text), F.lit(1))
-    words, lines = F.split(text, " "), F.split(text, "\n")
-    start = F.struct(F.lit(None).cast("string").alias("last"), F.lit(0).alias("n"))
-    repeats = F.aggregate(words, start, lambda held, w: F.struct(
-        w.alias("last"), (held["n"] + F.when(held["last"] == w, 1).otherwise(0)).alias("n")), lambda held: held["n"])
-
-    def share_of(pattern: str) -> Column:
-        return 1 - F.char_length(F.regexp_replace(text, pattern, "")) / length
-
-    return {
-        "length": F.log1p(F.char_length(text)),
-        "word_length": length / F.size(words),
-        "symbols": share_of(r"[^\p{L}\p{N}\s]+"),
-        "capitals": share_of(r"\p{Lu}+"),
-        "digits": share_of(r"[0-9]+"),
-        "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
-        "repeated_words": repeats / F.size(words),
-        "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-        "line_length": F.log1p(length / F.size(lines)),
-    }
+TREES, DEPTH, LEAST_ROWS = 30, 3, 10
+
+
+CAPITALS, DIGITS = string.ascii_uppercase.encode(), string.digits.encode()
+MARKS = string.punctuation.encode()
+
+STATISTICS = ("length", "word_length", "symbols", "capitals", "digits", "distinct_words", "repeated_words",
+              "distinct_lines", "line_length")
+
+
+def statistics(text: str | None) -> tuple[float, ...]:
+    """Values of ``STATISTICS`` for a whole text; a null text counts as empty.
+
+    Shares of symbols, capitals and digits count ASCII characters.
+    """
+    text = text or ""
+    raw, words, lines = text.encode(), text.split(" "), text.split("\n")
+    size = max(len(raw), 1)
+
+    def share_of(characters: bytes) -> float:
+        return 1 - len(raw.translate(None, characters)) / size if raw else 0.0
+
+    return (log1p(len(text)), len(text) / len(words), share_of(MARKS), share_of(CAPITALS), share_of(DIGITS),
+            len(set(words)) / len(words), sum(map(eq, words, islice(words, 1, None))) / len(words),
+            len(set(lines)) / len(lines), log1p(len(text) / len(lines)))
 
 
 Condition = tuple[str, bool, float]  # statistic, whether it must be above, threshold
@@ -102,10 +106,10 @@ def applied(rules: list[tuple[Condition, ...]], x: np.ndarray, names: list[str])
     return out
 
 
-def lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+def lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 200) -> tuple[np.ndarray, float]:
     """Logistic weights with an absolute penalty, by accelerated proximal gradient steps."""
     weights = moved = np.zeros(x.shape[1] + 1)
-    design = np.hstack((x, np.ones((len(x), 1), np.float32)))
+    design = np.hstack((x, np.ones((len(x), 1)))).astype(np.float64)
     vector = np.ones(design.shape[1])
     for _ in range(20):  # largest eigenvalue, for the step size
         vector = design.T @ (design @ vector)
@@ -142,8 +146,9 @@ def fit(x: np.ndarray, y: np.ndarray, names: list[str]) -> RuleModel:
         rules |= new
     ordered = sorted(rules)
     held = applied(ordered, x, names)
-    _, first = np.unique(held, axis=1, return_index=True)  # rules that hold for the same rows count once
-    ordered, held = [ordered[i] for i in sorted(first)], held[:, sorted(first)]
+    first = {column.tobytes(): i for i, column in reversed(list(enumerate(held.T)))}
+    once = sorted(first.values())  # rules that hold for the same rows count once
+    ordered, held = [ordered[i] for i in once], held[:, once]
     aside = np.arange(len(y)) % 5 == 0
 
     def loss(penalty: float) -> float:
@@ -161,10 +166,15 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
     The model learns ``labels.quality`` from at most ``training_rows`` documents that
     are not held out, chosen by a hash of doc_id.  Null texts score like empty ones.
     """
-    names = list(statistics(F.col("text")))
+    names = list(STATISTICS)
+
+    @F.pandas_udf(", ".join(f"{n} double" for n in names))
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([statistics(t) for t in texts], columns=names)
+
     measured = corpus.written(documents.select(
-        "doc_id", corpus.held_out(F.col("doc_id")).alias("held_out"),
-        *(c.cast("double").alias(n) for n, c in statistics(F.col("text")).items())), "statistics")
+        "doc_id", corpus.held_out(F.col("doc_id")).alias("held_out"), measure.asNondeterministic()("text").alias("s")).select(
+        "doc_id", "held_out", "s.*"), "statistics")
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     rows = measured.where(~F.col("held_out")).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *names).limit(
         training_rows).select(*names, "quality").toPandas()
