@@ -38,13 +38,16 @@ def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def donor_pair(spark: SparkSession, root: str) -> tuple[str, str]:
-    """Target and donor stations: a stopped station and its substitute, else the first two listed."""
+    """Target and donor stations: a stopped station and its substitute, else the first two listed.
+
+    With one station the donor is "", which no reading carries, so nothing is paired.
+    """
     st = stations(spark, root).orderBy("ordre").select("codi_estacio", "substituta").collect()
     for r in st:
         if r.substituta:
             return r.codi_estacio, r.substituta
     codes = [r.codi_estacio for r in st]
-    return (codes[0], codes[1]) if len(codes) > 1 else (codes[0], codes[0])
+    return (codes[0], codes[1]) if len(codes) > 1 else (codes[0], "")
 
 
 def weather_donor_ratio(spark: SparkSession, root: str) -> DataFrame:

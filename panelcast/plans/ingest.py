@@ -95,8 +95,10 @@ def ingest_holidays(spark: SparkSession, root: str, warehouse: str | None = None
 
 
 def catalog_resources(spark: SparkSession, root: str) -> DataFrame:
-    """Downloadable resources of the demand dataset's catalogue entry."""
+    """Downloadable resources of the demand dataset's catalogue entry; logs how many entries have no link."""
     out, obs = _catalog_resources(read_feed(spark, root, "feed_catalog"))
+    out.write.format("noop").mode("overwrite").save()
+    log.info("catalogue: skipped %d entries without a link", obs.get["skipped"])
     return out
 
 

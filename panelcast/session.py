@@ -55,6 +55,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             current = tempfile.mkdtemp(prefix="panelcast-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
