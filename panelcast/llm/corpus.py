@@ -31,6 +31,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
 
 
+def chosen_by_hash(df: DataFrame, order: str, rows: int) -> DataFrame:
+    """All of ``df``, or if it has more than ``rows`` rows, about so many: those with the least
+    ``order``, a column of 64-bit hashes.  Never more than twice as many, so they fit in the driver."""
+    n = df.count()
+    return df if n <= rows else df.where(F.col(order) < -2 ** 63 + 2 ** 64 * rows // n).limit(2 * rows)
+
+
 def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -13,7 +13,7 @@ from panelcast.llm import corpus
 
 #: Rows of the embedding table, its width, and the lengths of letter groups in bytes.
 BUCKETS, WIDTH, GRAMS = 1 << 14, 16, (2, 3, 4)
-#: Labelled documents that are fitted at most.  Every fifth of them calibrates instead.
+#: Labelled documents that are fitted, about; all if there are fewer.  Every fifth of them calibrates instead.
 TRAINING_ROWS = 3000
 #: Share of accepted calibration documents that must be right.
 PRECISION = 0.995
@@ -99,7 +99,7 @@ def fit(features: np.ndarray, labels: list[str], epochs: int = 12, batch: int =
 
 
 def train(documents: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | None:
-    """Fit on at most ``rows`` documents with ``text`` and ``lang``, chosen by a hash of doc_id.
+    """Fit on about ``rows`` documents with ``text`` and ``lang``, chosen by a hash of doc_id.
 
     Whole texts are counted on the executors; only counts reach the driver.  None
     if no document has both.
@@ -113,10 +113,9 @@ def train(documents: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel | No
 
     chosen = documents.where("lang is not null and text is not null and length(text) > 0").select(
         "lang", "text", F.xxhash64("doc_id").alias("order"))
-    kept = chosen.select("order").orderBy("order").limit(rows).agg(F.max("order")).first()[0]
-    if kept is None:
+    found = corpus.chosen_by_hash(chosen, "order", rows).select("order", "lang", counts("text").alias("n")).collect()
+    if not found:
         return None
-    found = chosen.where(F.col("order") <= kept).limit(2 * rows).select("order", "lang", counts("text").alias("n")).collect()
     found.sort(key=lambda r: (r["order"], r["lang"]))
     features = np.zeros((len(found), BUCKETS), np.float32)
     for row, (_, _, n) in zip(features, found):

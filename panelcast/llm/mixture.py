@@ -13,10 +13,11 @@ from panelcast.llm import corpus
 from panelcast.llm.language import softmax
 from panelcast.llm.shingles import mixed, shingle_set
 
-#: Hashed words the classifier weighs, and labelled documents that are fitted at most.
+#: Hashed words the classifier weighs, and labelled documents that are fitted, about; all if there are fewer.
 BUCKETS, TRAINING_ROWS = 1 << 16, 8000
 #: Documents in which a word must stand to be weighed.
 LEAST_DOCUMENTS = 5
+#: Steps of the rate fit at most, and the share by which a step must lower the loss for another to follow.
 STEPS, TOLERANCE = 40, 1e-3
 
 #: Wanted share of tokens of each domain of labelled documents.
@@ -69,9 +70,9 @@ def fit(rows: list[np.ndarray], labels: list[str], epochs: int = 10, batch: int
 
 
 def train(documents: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> DomainModel | None:
-    """Fit on at most ``rows`` documents whose doc_id ``labelled`` gives a ``domain``, chosen by hash."""
+    """Fit on about ``rows`` documents whose doc_id ``labelled`` gives a ``domain``, chosen by hash."""
     known = labelled.where("domain is not null and doc_id is not null").groupBy("doc_id").agg(F.min("domain").alias("domain"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = corpus.chosen_by_hash(known.withColumn("order", F.xxhash64("doc_id")), "order", rows).select("doc_id", "domain")
 
     @F.pandas_udf("binary")
     def words(texts: pd.Series) -> pd.Series:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm import corpus
 
-#: Labelled documents that are fitted at most.
+#: Labelled documents that are fitted, about; all if there are fewer.
 TRAINING_ROWS = 4000
 #: Score from which a document counts as good.
 GOOD_FROM = 0.3
@@ -62,10 +62,12 @@ class RuleModel:
         def holds(c: Condition) -> Column:
             return stats[c[0]] > c[2] if c[1] else stats[c[0]] <= c[2]
 
-        total = F.lit(self.bias)
-        for conditions, weight in self.rules:
-            total = total + F.when(reduce(Column.__and__, map(holds, conditions)), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+        terms = [F.lit(self.bias)]
+        terms += [F.when(reduce(Column.__and__, map(holds, conditions)), weight).otherwise(0.0)
+                  for conditions, weight in self.rules]
+        while len(terms) > 1:  # added in pairs: a flat tree is planned and compiled with less memory
+            terms = [reduce(Column.__add__, terms[k:k + 2]) for k in range(0, len(terms), 2)]
+        return 1 / (1 + F.exp(-terms[0]))
 
 
 def tree_rules(x: np.ndarray, y: np.ndarray, names: list[str], rng: np.random.Generator) -> set[tuple[Condition, ...]]:
@@ -163,7 +165,7 @@ def fit(x: np.ndarray, y: np.ndarray, names: list[str]) -> RuleModel:
 def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """One row per document: doc_id, held_out, and score (0 to 1, higher is better).
 
-    The model learns ``labels.quality`` from at most ``training_rows`` documents that
+    The model learns ``labels.quality`` from about ``training_rows`` documents that
     are not held out, chosen by a hash of doc_id.  Null texts score like empty ones.
     """
     names = list(STATISTICS)
@@ -176,8 +178,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
         "doc_id", corpus.held_out(F.col("doc_id")).alias("held_out"), measure.asNondeterministic()("text").alias("s")).select(
         "doc_id", "held_out", "s.*"), "statistics")
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = measured.where(~F.col("held_out")).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *names).limit(
-        training_rows).select(*names, "quality").toPandas()
+    learned = measured.where(~F.col("held_out")).join(known, "doc_id").withColumn("order", F.xxhash64("doc_id", *names))
+    rows = corpus.chosen_by_hash(learned, "order", training_rows).select("order", *names, "quality").toPandas()
+    rows = rows.sort_values(["order", "quality"])
     model = fit(rows[names].to_numpy(), rows["quality"].to_numpy("float64"), names)
     return measured.select("doc_id", "held_out", model.score({n: F.col(n) for n in names}).alias("score"))
 
