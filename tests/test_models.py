@@ -153,3 +153,33 @@ def test_direct_forecaster_learns_a_linear_process(spark):
         assert len(g) == 500
         r2[name] = 1 - ((g["y"] - g["y_hat"]) ** 2).sum() / ((g["y"] - g["y"].mean()) ** 2).sum()
     assert r2["one"] > 0.6 and r2["one"] > r2["none"]
+
+
+def _weekly(n, gaps=()):
+    rng = np.random.default_rng(3)
+    y = 100 + 10 * np.sin(2 * np.pi * np.arange(n) / 28) + rng.normal(0, 1, n)
+    y[list(gaps)] = np.nan
+    return pd.DataFrame({"datetime": pd.date_range("2024-01-01", periods=n, freq="6h"), "y": y})
+
+
+def test_forecasts_do_not_depend_on_later_values_even_with_gaps():
+    origin = 400
+    seen = _weekly(600, gaps=(0, 200, origin - 2, origin - 1))
+    changed = seen.copy()
+    changed.loc[origin:, "y"] += 1000
+    forecasts = []
+    for series in (seen, changed):
+        g = arima._regular(series, ["y"])
+        model = arima.SeasonalArima().fit(g["y_f"].to_numpy()[:300])
+        start = int(np.flatnonzero(g["datetime"] == series["datetime"][origin])[0])
+        forecasts += [arima.walk_forward(g, model, np.array([start]), start + 12, 12, h)["y_hat"] for h in (None, 300)]
+    assert np.allclose(forecasts[0], forecasts[2]) and np.allclose(forecasts[1], forecasts[3])
+
+
+def test_in_sample_origins_start_after_one_season(spark):
+    rows = _weekly(400).assign(cod_postal="z")
+    out = arima.in_sample_backtest(spark.createDataFrame(rows)).toPandas()
+    assert out["error"].isna().all()
+    assert out["origin"].min() == rows["datetime"][28]
+    first = out[out["origin"] == out["origin"].min()]
+    assert np.abs(first["y"] - first["y_hat"]).max() < 8
