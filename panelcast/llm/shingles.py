@@ -5,23 +5,18 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from panelcast.llm.recent import Recent
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-class _WordHashes(dict):
-    """Hashes of words; starts afresh after ``limit`` of them."""
-
-    limit = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+class _WordHashes(Recent):
+    def answer(self, key: bytes) -> int:
+        return xxhash.xxh3_64_intdigest(key)
 
 
-_hashes = _WordHashes()
+_hashes = _WordHashes(1 << 17)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:

@@ -15,6 +15,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from panelcast.llm.recent import Recent
+
 #: White space as the tokenizers' patterns see it: Python's, without \x1c to \x1f.
 SPACE, NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 PIECE = re.compile(f"{SPACE}*{NO_SPACE}+|{SPACE}+")
@@ -31,12 +33,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Memory(dict):
-    """Encoded pieces; starts afresh when it holds ``limit`` of them."""
+class _Memory(Recent):
+    """Encoded pieces of text, the latest ``limit`` of them."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
-        super().__init__()
-        self.limit = limit
+    def __init__(self, path: str, limit: int = 1 << 19):
+        super().__init__(limit)
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -54,42 +55,36 @@ class _Memory(dict):
             word = word.translate(self.mapped)
         return [t.id for t in self.model.tokenize(word)]
 
-    def keep(self, piece: str, value):
-        if len(self) >= self.limit:
-            self.clear()
-        self[piece] = value
-        return value
-
 
 class TokenCounts(_Memory):
     """Number of tokens of a piece, for byte-level vocabularies that keep white space."""
 
-    def __missing__(self, piece: str) -> int:
+    def answer(self, piece: str) -> int:
         if piece[0] == "\n" and PLAIN_WORD.fullmatch(piece, 1) and piece[1] != " ":
-            return self.keep(piece, self["\n"] + self[piece[1:]])
+            return self["\n"] + self[piece[1:]]
         plain = PLAIN_WORD.fullmatch(piece)
         if plain and plain[2]:
-            return self.keep(piece, self[plain[1]] + self[plain[2]])
-        return self.keep(piece, len(self.word_ids(piece) if plain else self.library_ids(piece)))
+            return self[plain[1]] + self[plain[2]]
+        return len(self.word_ids(piece) if plain else self.library_ids(piece))
 
 
 class WordIds(_Memory):
     """Packed ids of a word, for lower-casing vocabularies that drop white space."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 1 << 19):
         super().__init__(path, limit)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.code = "H" if self.dtype == "<u2" else "I"
 
-    def __missing__(self, word: str) -> bytes:
+    def answer(self, word: str) -> bytes:
         if not (word.isascii() and word.isalpha()):
             plain = PLAIN_WORD.fullmatch(word)
             if not plain:
-                return self.keep(word, self.packed(self.library_ids(word)))
+                return self.packed(self.library_ids(word))
             if plain[2]:
-                return self.keep(word, self[plain[1]] + self[plain[2]])
+                return self[plain[1]] + self[plain[2]]
         lower = word.lower()
-        return self.keep(word, self[lower] if lower != word else self.packed(self.word_ids(word)))
+        return self[lower] if lower != word else self.packed(self.word_ids(word))
 
     def packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
