@@ -38,7 +38,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Position, length and checksum of every document in the token files written."""
-    return encode_corpus(docs)
+    # Workers still hold memory of the stages before.
+    return encode_corpus(docs, remembered=1 << 17)
 
 
 STAGES = [("quality", drop_low_quality), ("near_copies", drop_near_copies), ("benchmark", drop_contaminated),

@@ -18,6 +18,8 @@ from panelcast.session import checkpoint_dir
 #: Tokens after which a shard is closed; the document that reaches it stays whole.
 SHARD_TOKENS = 1 << 20
 END_ID = 2
+#: Encoded words that a Python worker remembers.  Fewer take less memory and more time; the ids are the same.
+REMEMBERED = 1 << 20
 
 SHARDS = "part int, offset long, n_tokens long, doc_ids binary, lengths binary, matrix binary"
 #: Stands for a missing doc_id inside a shard.
@@ -25,7 +27,7 @@ NO_ID = -2 ** 63
 
 
 def write_shards(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID,
-                 shard_tokens: int = SHARD_TOKENS) -> None:
+                 shard_tokens: int = SHARD_TOKENS, remembered: int = REMEMBERED) -> None:
     """Encode ``text`` and write it to ``path`` in ascending order of ``doc_id``.
 
     Each document is its ids without special tokens, then ``end_id``; null and
@@ -41,13 +43,13 @@ def write_shards(documents: DataFrame, path: str, tokenizer: str, end_id: int =
 
     @F.pandas_udf("part int, ids binary")
     def encode(texts: pd.Series, doc_ids: pd.Series) -> pd.DataFrame:
-        memory = word_ids(tokenizer)
+        memory = word_ids(tokenizer, remembered)
         end = np.asarray([end_id], memory.dtype).tobytes()
         parts = np.searchsorted(bounds, doc_ids.to_numpy("float64"), "right")
         return pd.DataFrame({"part": parts.astype("int32"), "ids": [memory.encode(t or "") + end for t in texts]})
 
     def shards(batches):
-        memory = word_ids(tokenizer)
+        memory = word_ids(tokenizer, remembered)
         item = np.dtype(memory.dtype).itemsize
         width = (max(memory.tokenizer.get_vocab_size(), end_id + 1) - 1).bit_length()
         part, offset, size, held = 0, 0, 0, []
@@ -97,12 +99,12 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     return read.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
-def encode_corpus(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def encode_corpus(documents: DataFrame, tokenizer: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """Write ``documents`` as shards under the shared checkpoint folder and list what they hold:
     doc_id, start, n_tokens and the CRC-32 of the ids."""
     spark = documents.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/token-shards-{uuid.uuid4().hex}"
-    write_shards(documents, path, tokenizer or tokenizer_path("word_bpe_49k.json"))
+    write_shards(documents, path, tokenizer or tokenizer_path("word_bpe_49k.json"), remembered=remembered)
     return read_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

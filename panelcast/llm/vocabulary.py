@@ -36,7 +36,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class _Memory(Recent):
     """Encoded pieces of text, the latest ``limit`` of them."""
 
-    def __init__(self, path: str, limit: int = 1 << 19):
+    def __init__(self, path: str, limit: int = 1 << 20):
         super().__init__(limit)
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
@@ -71,7 +71,7 @@ class TokenCounts(_Memory):
 class WordIds(_Memory):
     """Packed ids of a word, for lower-casing vocabularies that drop white space."""
 
-    def __init__(self, path: str, limit: int = 1 << 19):
+    def __init__(self, path: str, limit: int = 1 << 20):
         super().__init__(path, limit)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         self.code = "H" if self.dtype == "<u2" else "I"
@@ -107,6 +107,6 @@ def token_counts(path: str) -> TokenCounts:
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, limit: int = 1 << 20) -> WordIds:
     """The process's memory of word ids; Python workers keep it between tasks."""
-    return WordIds(path)
+    return WordIds(path, limit)
