@@ -86,7 +86,7 @@ def calendar_columns(df: DataFrame, ts: str = "datetime") -> DataFrame:
 
 def build_panel(z: DataFrame, surface: DataFrame, holidays: DataFrame,
                 zone_map: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Left-join every feed onto Z and add calendar columns (30 columns).
+    """Left-join every feed onto Z and add calendar columns (30 columns, then any others of Z).
 
     Joins: surface temperature on zone and day, holidays on day (broadcast,
     one row per day), zone attributes on zone (broadcast), station blocks on
@@ -103,7 +103,7 @@ def build_panel(z: DataFrame, surface: DataFrame, holidays: DataFrame,
              .join(blocks, ["codi_estacio", "datetime"], "left")
              .withColumn("es_festivo", F.when(F.col("nombre_local").isNotNull(), 1)
                          .otherwise(0).cast("tinyint")))
-    return calendar_columns(panel).select(*PANEL_COLUMNS)
+    return calendar_columns(panel).select(*PANEL_COLUMNS, *[c for c in z.columns if c not in PANEL_COLUMNS])
 
 
 def validate_panel(panel: DataFrame, required: list[str] = PANEL_COLUMNS) -> DataFrame:

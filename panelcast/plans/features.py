@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import features, integrate
 from panelcast.plans.common import (PANEL_SQL, ZONE_BLOCK_TOTALS_SQL, demand_blocks, holidays,
                                     panel)
+from panelcast.plans.repair import clean_panel
 
 
 def degree_day_features(spark: SparkSession, root: str) -> DataFrame:
@@ -95,18 +96,15 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
     Identifier and component columns are dropped at the end, leaving the
     zone key, the time, the target and the model inputs.
     """
-    p = panel(spark, root)
-    z = demand_blocks(spark, root)
+    p = clean_panel(spark, root).checkpoint()
     feats = (p.join(features.degree_day_features(p), ["cod_postal", "datetime"])
              .join(features.thermal_inertia(p), ["cod_postal", "datetime"])
-             .join(features.demand_lags(z), ["cod_postal", "datetime"])
-             .join(features.trailing_sector_shares(z), ["cod_postal", "datetime"]))
-    irr = F.col("irradiancia_mean")
-    feats = feats.withColumn("irradiancia_mean", F.when(irr < 0, F.lit(0.0)).otherwise(irr))
+             .join(features.demand_lags(p), ["cod_postal", "datetime"])
+             .join(features.trailing_sector_shares(p), ["cod_postal", "datetime"]))
     drop = ["mwh_industria", "mwh_residencial", "mwh_servicios", "mwh_no_especificado",
             "nombre_postal", "codi_estacio", "nombre_estacio", "nombre_local",
             "centroide_lon", "centroide_lat", "estacio_lon", "estacio_lat",
-            "temp_max", "temp_min", "semana_anio"]
+            "temp_max", "temp_min", "semana_anio", "imputed", "repaired"]
     return feats.drop(*drop)
 
 
