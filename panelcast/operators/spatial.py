@@ -1,10 +1,8 @@
 """Zone geometry: centroids, names and the nearest weather station.
 
-Stations are a small dimension.  The nearest-station search attaches the
-station list to each zone as one array (after checking its size) and takes
-the minimum with a higher-order function, so no zone × station pair rows are
-ever materialised.  Beyond the size bound the search falls back to a grid
-join that only compares a zone with stations in nearby cells.
+The nearest-station search packs the stations into arrays of bounded length,
+takes each zone's minimum within every array with a higher-order function and
+then the least of these, so no zone × station pair rows are ever materialised.
 """
 
 from __future__ import annotations
@@ -15,8 +13,8 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import pad_code, strip_ws
 
 UNKNOWN_ZONE_NAME = "Desconocido"
-# Most stations attached to every zone as one array; larger lists use the grid search.
-MAX_BROADCAST_STATIONS = 50_000
+# Stations that are compared with a zone in one row, on average.
+STATION_BLOCK = 10_000
 
 
 def first_ring(geometry_col: str = "geometry"):
@@ -58,71 +56,28 @@ def zone_attributes(shapes: DataFrame) -> DataFrame:
                     lon.alias("centroide_lon"), lat.alias("centroide_lat")))
 
 
-def _nearest_by_array(zones: DataFrame, stations: DataFrame) -> DataFrame:
-    packed = stations.agg(F.collect_list(F.struct(
-        F.col("ordre").alias("ordre"), F.col("codi_estacio").alias("codi_estacio"),
-        F.col("nom_estacio").alias("nom_estacio"), F.col("lon").alias("lon"),
-        F.col("lat").alias("lat"))).alias("stations"))
-    scored = F.transform(F.col("stations"), lambda s: F.struct(
-        ((s["lon"] - F.col("centroide_lon")) * (s["lon"] - F.col("centroide_lon"))
-         + (s["lat"] - F.col("centroide_lat")) * (s["lat"] - F.col("centroide_lat"))).alias("d2"),
-        s["ordre"].alias("ordre"), s["codi_estacio"].alias("codi_estacio"),
-        s["nom_estacio"].alias("nom_estacio"), s["lon"].alias("lon"), s["lat"].alias("lat")))
-    best = F.array_min(scored)
-    return (zones.join(F.broadcast(packed), how="inner")
-            .select(*zones.columns, best.alias("best"))
-            .select(*zones.columns,
-                    F.col("best.codi_estacio").alias("codi_estacio"),
-                    F.col("best.nom_estacio").alias("nombre_estacio"),
-                    F.col("best.lon").alias("estacio_lon"),
-                    F.col("best.lat").alias("estacio_lat")))
-
-
-def _nearest_by_grid(zones: DataFrame, stations: DataFrame, cell: float = 0.25,
-                     max_ring: int = 64) -> DataFrame:
-    """Exact nearest station by searching square rings of grid cells.
-
-    A zone compares itself with stations in cells at Chebyshev ring ≤ r.  The
-    best candidate found within ring r is exact once its distance is at most
-    r × cell (no station outside the searched square can be closer).  Zones
-    still unresolved after ``max_ring`` rings compare against every station.
-    """
-    st = stations.select("codi_estacio", "nom_estacio", "ordre",
-                         F.col("lon").alias("s_lon"), F.col("lat").alias("s_lat"),
-                         F.floor(F.col("lon") / cell).alias("cx"),
-                         F.floor(F.col("lat") / cell).alias("cy"))
-    z = zones.select(*zones.columns,
-                     F.floor(F.col("centroide_lon") / cell).alias("zx"),
-                     F.floor(F.col("centroide_lat") / cell).alias("zy"))
-    offsets = F.sequence(F.lit(-max_ring), F.lit(max_ring))
-    probe = (z.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
-             .withColumn("ring", F.greatest(F.abs("dx"), F.abs("dy")))
-             .withColumn("cx", F.col("zx") + F.col("dx"))
-             .withColumn("cy", F.col("zy") + F.col("dy")))
-    cand = probe.join(st, ["cx", "cy"])
-    d2 = ((F.col("s_lon") - F.col("centroide_lon")) ** 2
-          + (F.col("s_lat") - F.col("centroide_lat")) ** 2)
-    best = (cand.groupBy("cod_postal")
-            .agg(F.min(F.struct(d2.alias("d2"), F.col("ordre"), F.col("codi_estacio"),
-                                F.col("nom_estacio"), F.col("s_lon"), F.col("s_lat"),
-                                F.col("ring"))).alias("b")))
-    out = zones.join(best, "cod_postal", "left")
-    return out.select(*zones.columns,
-                      F.col("b.codi_estacio").alias("codi_estacio"),
-                      F.col("b.nom_estacio").alias("nombre_estacio"),
-                      F.col("b.s_lon").alias("estacio_lon"),
-                      F.col("b.s_lat").alias("estacio_lat"))
-
-
-def nearest_station(zones: DataFrame, stations: DataFrame) -> DataFrame:
+def nearest_station(zones: DataFrame, stations: DataFrame, block: int = STATION_BLOCK) -> DataFrame:
     """Attach to each zone the station with the smallest squared distance in degrees.
 
-    Ties go to the smallest ``ordre``.
+    Ties go to the smallest ``ordre``.  Every zone is compared with all stations,
+    at most about ``block`` of them in one row.  Stations without coordinates are
+    left out; with no station at all the zone's fields stay null.
     """
-    n_stations = stations.count()
-    if n_stations <= MAX_BROADCAST_STATIONS:
-        return _nearest_by_array(zones, stations)
-    return _nearest_by_grid(zones, stations)
+    placed = stations.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    fields = ["ordre", "codi_estacio", "nom_estacio", "lon", "lat"]
+    n_blocks = max(1, -(-stations.count() // block))
+    packed = (placed.groupBy(F.pmod(F.xxhash64(*fields), F.lit(n_blocks)).alias("_block"))
+              .agg(F.collect_list(F.struct(*fields)).alias("_stations")).drop("_block"))
+    lon, lat = F.col("centroide_lon"), F.col("centroide_lat")
+    scored = F.transform("_stations", lambda s: F.struct(
+        ((s["lon"] - lon) * (s["lon"] - lon) + (s["lat"] - lat) * (s["lat"] - lat)).alias("d2"),
+        *[s[c].alias(c) for c in fields]))
+    return (zones.join(F.broadcast(packed), F.lit(True), "left")
+            .select(*zones.columns, F.array_min(scored).alias("_best"))
+            .groupBy(*zones.columns).agg(F.min("_best").alias("_best"))
+            .select(*zones.columns, F.col("_best.codi_estacio").alias("codi_estacio"),
+                    F.col("_best.nom_estacio").alias("nombre_estacio"),
+                    F.col("_best.lon").alias("estacio_lon"), F.col("_best.lat").alias("estacio_lat")))
 
 
 def zone_station_map(shapes: DataFrame, stations: DataFrame) -> DataFrame:

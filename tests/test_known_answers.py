@@ -96,7 +96,21 @@ def test_nearest_station_breaks_ties_by_listing_order(spark):
     st = spark.createDataFrame([("B", "b", 1.0, 0.0, 2), ("A", "a", -1.0, 0.0, 1), ("C", "c", 5.0, 5.0, 0)],
                                "codi_estacio string, nom_estacio string, lon double, lat double, ordre int")
     assert spatial.nearest_station(zones, st).first().codi_estacio == "A"
-    assert spatial._nearest_by_grid(zones, st).first().codi_estacio == "A"
+    assert spatial.nearest_station(zones, st, block=1).first().codi_estacio == "A"
+
+
+def test_nearest_station_is_exact_at_any_distance_and_size(spark):
+    zones = spark.createDataFrame([("far", 100.0, 0.0), ("near", 0.1, 0.0)],
+                                  "cod_postal string, centroide_lon double, centroide_lat double")
+    # More than 50,000 stations, all of them over 90 degrees away from the first zone.
+    i = F.col("id")
+    st = spark.range(60_000).select(F.format_string("S%05d", i).alias("codi_estacio"), F.lit("s").alias("nom_estacio"),
+                                    (i / -10_000).alias("lon"), F.lit(0.0).alias("lat"), i.cast("int").alias("ordre"))
+    for block in (spatial.STATION_BLOCK, 100_000):
+        got = {r.cod_postal: r.codi_estacio for r in spatial.nearest_station(zones, st, block).collect()}
+        assert got == {"far": "S00000", "near": "S00000"}
+    none = spatial.nearest_station(zones, st.where("false")).collect()
+    assert [r.codi_estacio for r in none] == [None, None]
 
 
 def test_reference_years_skip_2020(spark):
