@@ -15,13 +15,18 @@ KEY_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-KINDS = ("assign", "access", "hex", "entropy_hex", "entropy_mixed")
+KINDS = ("assign", "access", "hex", "entropy_hex", "entropy_mixed", "entropy_single", "entropy_letters")
 
 #: Unbroken strings that could be keys, and the length of the window moved over them.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}")
+RUN = re.compile("[A-Za-z0-9]{24,}")
+#: Names like SomeLongClassName: no lower-case letter stands alone, and at most a third are capitals.
+#: About one random key in a hundred looks like that.
+NAME = re.compile("[a-z]*([A-Z]+[a-z]{2,})+[A-Z]*")
 WINDOW = 24
-#: Bits per character from which a window counts as random, by character class.
-RANDOM_FROM = {"entropy_hex": 3.2, "entropy_mixed": 4.0}
+#: Bits per character from which a window counts as random, by character class: 99 of 100 windows
+#: of random keys reach them.  Keys of one letter case are measured by base32, their smallest alphabet.
+RANDOM_FROM = {"entropy_hex": 3.04, "entropy_single": 3.53, "entropy_letters": 3.8, "entropy_mixed": 3.85}
 #: Strings that look random but are public: UUIDs, placeholders, counting or repeated digits.
 ALLOWED = (r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
            r"(?i).*(example|placeholder|changeme|x{6}|0{8}|12345678|abcdefgh).*")
@@ -29,12 +34,15 @@ ALLOWED = (r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
 
 def character_class(candidate: str) -> str | None:
     """Class whose threshold applies, or None for plain words and plain numbers."""
-    if candidate.isalpha() and (candidate[1:].islower() or candidate.isupper()):
-        return None
     if not re.search("[A-Za-z]", candidate):
         return None
+    if candidate.isalpha():
+        name = NAME.fullmatch(candidate) and 3 * sum(map(str.isupper, candidate)) <= len(candidate)
+        return None if name or candidate[1:].islower() or candidate.isupper() else "entropy_letters"
     if re.fullmatch("[0-9a-f]+|[0-9A-F]+", candidate):
         return "entropy_hex"
+    if re.fullmatch("[0-9a-z]+|[0-9A-Z]+", candidate):
+        return "entropy_single"
     return "entropy_mixed" if re.search("[0-9]", candidate) else None
 
 
@@ -65,8 +73,29 @@ def random_stretches(text: str, limit: float, window: int = WINDOW) -> list[tupl
     return found
 
 
+def random_parts(text: str) -> list[tuple[int, int, int]]:
+    """Random stretches of an unbroken string as (start, kind index, end), none overlapping.
+
+    Runs of letters and digits are also judged by themselves, since a prefix such
+    as ``key-`` would put a key of a small alphabet into the class of a larger one.
+    """
+    runs = {(m.start(), m.end()) for m in RUN.finditer(text)} | {(0, len(text))}
+    found: list[tuple[int, int, int]] = []
+    for a, b in runs:
+        kind = character_class(text[a:b])
+        if kind:
+            found += [(a + start, KINDS.index(kind), a + end) for start, end in random_stretches(text[a:b], RANDOM_FROM[kind])]
+    merged: list[tuple[int, int, int]] = []
+    for start, kind, end in sorted(found):
+        if merged and start < merged[-1][2]:
+            merged[-1] = (*merged[-1][:2], max(end, merged[-1][2]))
+        else:
+            merged.append((start, kind, end))
+    return merged
+
+
 def find_secrets(text: str | None, allowed: re.Pattern) -> tuple[list, list]:
-    """(known shapes, high-entropy stretches), each as (start, kind index, end)."""
+    """(known shapes, high-entropy stretches outside them), each as (start, kind index, end)."""
     known: list[tuple[int, int, int]] = []
     extra: list[tuple[int, int, int]] = []
     if not text:
@@ -77,15 +106,16 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> tuple[list, list]:
     if "AKIA" in text:
         known += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     known += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    known.sort()
     for m in CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if not kind or allowed.fullmatch(m[0]):
+        if allowed.fullmatch(m[0]):
             continue
-        for start, end in random_stretches(m[0], RANDOM_FROM[kind]):
-            start, end = start + m.start(), end + m.start()
-            if not any(a < end and start < b for a, _, b in known):
-                extra.append((start, KINDS.index(kind), end))
-    return sorted(known), extra
+        at = m.start()
+        for start, end in [(a, b) for a, _, b in known if a < m.end() and at < b] + [(m.end(), m.end())]:
+            if start - at >= WINDOW:
+                extra += [(at + a, kind, at + b) for a, kind, b in random_parts(text[at:start])]
+            at = max(at, end)
+    return known, extra
 
 
 def scan_secrets(documents: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:

@@ -35,6 +35,22 @@ def test_entropy_finds_random_strings_but_not_words_or_allowed_ones(documents):
     assert rows[0]["spans"] == f"entropy_mixed:4:{4 + len(random)}" and rows[0]["base"] == ""
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+                                      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"])
+def test_random_keys_of_small_alphabets_are_found(alphabet):
+    rng = np.random.default_rng(4)
+    keys = ["".join(rng.choice(list(alphabet), 24)) for _ in range(1000)]  # made up for the test
+    for prefix in ("", "key-"):
+        assert sum(bool(secrets.find_secrets(f"see {prefix}{key} here", re.compile("(?!)"))[1]) for key in keys) > 950
+
+
+def test_a_key_beside_a_known_shape_is_listed():
+    secret = "wJ4rXUtnF3MI/K7MDENG/bPxRfiCYzR9kQe2Lh8V"  # made up for the test
+    known, extra = secrets.find_secrets(f"use {KEY}/{secret} now", re.compile("(?!)"))
+    assert known == [(4, 1, 24)] and [(a, b) for a, _, b in extra] == [(24, 25 + len(secret))]
+    assert secrets.find_secrets("class SimpleRequestHandlerWithLongName", re.compile("(?!)")) == ([], [])
+
+
 def test_incremental_entropy_equals_direct():
     rng = np.random.default_rng(1)
     text = "".join(rng.choice(list("aabbcdef0123"), 200))
