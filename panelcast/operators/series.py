@@ -1,9 +1,8 @@
 """Per-series decomposition, stationarity tests, clustering and donor fills.
 
-Decomposition uses windows over each zone's own six-hour grid.  The unit-root
-and stationarity tests need a small regression per series; each zone's series
-(about 1,500 values a year) goes to one grouped Arrow batch, and only the test
-results come back.
+Decomposition and the unit-root and stationarity tests need many small
+regressions per series; each zone's series (about 1,500 values a year) goes to
+one grouped Arrow batch.
 """
 
 from __future__ import annotations
@@ -14,33 +13,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.features import regularize_series
+from panelcast.operators.stl import stl
 
 SEASON = 28
 
 
 def decompose(series: DataFrame, period: int = SEASON, key: str = "cod_postal") -> DataFrame:
-    """Additive trend + seasonal + residual per series on its regular grid.
+    """Robust additive trend + seasonal + residual per series on its regular grid.
 
-    Trend is the centred moving average of order 2 × period (half weight at
-    both ends, null unless the whole frame is present); the seasonal part is
-    the mean detrended value of each phase, centred to sum to zero; the
-    residual is what is left.  ``series`` has (key, datetime, target) on a
-    regular grid, nulls for missing blocks.
+    ``series`` has (key, datetime, target), nulls for missing blocks.  Trend and
+    seasonal part are given there too, the residual only where a target is.  A
+    series shorter than two seasons has neither.
     """
-    half = period // 2
-    w = Window.partitionBy(key).orderBy("datetime")
-    frame = w.rowsBetween(-half, half)
-    y = F.col("target")
-    ends = F.lag(y, half).over(w) + F.lead(y, half).over(w)
-    full = F.count(y).over(frame) == 2 * half + 1
-    trend = F.when(full, (F.sum(y).over(frame) - 0.5 * ends) / period)
-    base = series.withColumn("trend", trend) \
-        .withColumn("phase", ((F.row_number().over(w) - 1) % period).cast("int"))
-    phase_means = base.groupBy(key, "phase").agg(F.avg(F.col("target") - F.col("trend")).alias("_pm"))
-    centred = phase_means.withColumn("seasonal", F.col("_pm") - F.avg("_pm").over(Window.partitionBy(key)))
-    out = base.join(centred.select(key, "phase", "seasonal"), [key, "phase"], "left")
-    return out.select(key, "datetime", "target", "trend", "seasonal",
-                      (F.col("target") - F.col("trend") - F.col("seasonal")).alias("residual"))
+
+    def split(pdf):
+        pdf = pdf.sort_values("datetime")
+        y = pdf["target"].to_numpy(dtype=float)
+        parts = stl(y, period)
+        trend, seasonal = parts if parts else (float("nan"), float("nan"))
+        return pdf.assign(trend=trend, seasonal=seasonal, residual=y - trend - seasonal)
+
+    return series.select(key, "datetime", F.col("target").cast("double").alias("target")).groupBy(key).applyInPandas(
+        split, f"{key} string, datetime timestamp_ntz, target double, trend double, seasonal double, residual double")
 
 
 def stl_decompose(z: DataFrame, total_key: str = "TOTAL") -> DataFrame:
