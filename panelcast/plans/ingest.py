@@ -29,7 +29,7 @@ HOLIDAY_KEYS = ["fecha"]
 def _land(spark: SparkSession, root: str, feed: str, warehouse: str) -> DataFrame:
     path = f"{warehouse}/raw/{feed}"
     write_snapshot(read_feed(spark, root, feed), path)
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def run_demand_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> dict:
