@@ -8,7 +8,7 @@ aggregation, so a hot zone or station costs no more than its share of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import (SECTOR_LABELS, SLOT_START_HOURS, canonical_label,
@@ -34,6 +34,34 @@ LOCAL_HOLIDAY_NAME = "La Mercè"
 LOCAL_HOLIDAY_OFFICIAL_NAME = "La Mercè (Barcelona)"
 
 
+def demand_rows(raw: DataFrame) -> DataFrame:
+    """Feed rows with a known slot, zone and sector, under their clean keys; repeated and corrected ones stay."""
+    return (raw
+            .where(F.col("tram_horari").isin(list(SLOT_START_HOURS)))
+            .select(slot_timestamp("data", "tram_horari").alias("datetime"),
+                    pad_code("codi_postal").alias("cod_postal"),
+                    canonical_label("sector_economic", SECTOR_LABELS).alias("sector_economic"),
+                    "valor", "received_at")
+            .where(F.col("datetime").isNotNull() & F.col("cod_postal").isNotNull()
+                   & F.col("sector_economic").isNotNull()))
+
+
+def demand_history(raw: DataFrame) -> DataFrame:
+    """Every version of each demand value, with the arrival times between which it was current.
+
+    Of values that arrive together the largest counts.  A version ends when another
+    value arrives, null included; rows that repeat or confirm the current value add
+    none, so neither order nor repetition of the feed's rows matters.
+    """
+    key = ["datetime", "cod_postal", "sector_economic"]
+    arrived = demand_rows(raw).groupBy(*key, "received_at").agg(F.max("valor").cast("bigint").alias("mwh"))
+    by_arrival = Window.partitionBy(*key).orderBy("received_at")
+    first = F.row_number().over(by_arrival) == 1
+    changes = arrived.withColumn("_new", first | ~F.col("mwh").eqNullSafe(F.lag("mwh").over(by_arrival))).where("_new")
+    return changes.select(*key, "mwh", F.col("received_at").alias("known_from"),
+                          F.lead("received_at").over(by_arrival).alias("known_to"))
+
+
 def clean_demand(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One consumption value per (datetime, zone, sector).
 
@@ -41,19 +69,11 @@ def clean_demand(raw: DataFrame, observation: Observation | None = None) -> Data
     ``received_at`` wins per key, then the larger value (nulls last).  When
     ``observation`` is given it counts the rows dropped for the unknown slot.
     """
-    src = raw
     if observation is not None:
-        src = raw.observe(observation,
+        raw = raw.observe(observation,
                           F.count_if(F.col("tram_horari") == SLOT_UNKNOWN).alias("dropped_no_consta"),
                           F.count(F.lit(1)).alias("raw_rows"))
-    rows = (src
-            .where(F.col("tram_horari").isin(list(SLOT_START_HOURS)))
-            .select(slot_timestamp("data", "tram_horari").alias("datetime"),
-                    pad_code("codi_postal").alias("cod_postal"),
-                    canonical_label("sector_economic", SECTOR_LABELS).alias("sector_economic"),
-                    "valor", "received_at")
-            .where(F.col("datetime").isNotNull() & F.col("cod_postal").isNotNull()
-                   & F.col("sector_economic").isNotNull()))
+    rows = demand_rows(raw)
     # Hash partitioning on (zone, block) satisfies both de-duplication steps
     # and the sector pivot that follows them, so the raw rows shuffle once.
     # Step one keeps the largest value per key and arrival time (nulls lose);

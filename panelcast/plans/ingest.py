@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import clean
+from panelcast.plans.common import CLEAN_DEMAND_SQL
 from panelcast.session import warehouse_for
 from panelcast.sources.catalog import catalog_resources as _catalog_resources
 from panelcast.sources.store import read_table, upsert, write_snapshot
@@ -53,6 +54,14 @@ def ingest_demand_feed(spark: SparkSession, root: str, warehouse: str | None = N
                                                     "sector_economic", "mwh")
 
 
+def keep_demand_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """All versions of each demand value, stored as a table; what was known at a moment is a filter on it."""
+    path = f"{warehouse or warehouse_for(spark, root)}/history/electricity"
+    history = clean.demand_history(read_feed(spark, root, "demand_feed")).withColumn("year", F.year("datetime"))
+    write_snapshot(history, path, "year")
+    return read_table(spark, path).drop("year")
+
+
 def run_weather_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> dict:
     wh = warehouse or warehouse_for(spark, root)
     raw = _land(spark, root, "weather_feed", wh)
@@ -104,3 +113,13 @@ def catalog_resources(spark: SparkSession, root: str) -> DataFrame:
 
 CATALOG_RESOURCES_SQL = """
 SELECT name, resource_id, url FROM feed_catalog WHERE url IS NOT NULL AND length(trim(url)) > 0"""
+
+
+KEEP_DEMAND_HISTORY_SQL = "WITH " + CLEAN_DEMAND_SQL + """,
+arrived AS (SELECT datetime, cod_postal, sector_economic, received_at, CAST(max(valor) AS BIGINT) AS mwh FROM demand_rows
+            WHERE datetime IS NOT NULL AND sector_economic IS NOT NULL AND cod_postal IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, lag(received_at) OVER w IS NULL OR mwh IS DISTINCT FROM lag(mwh) OVER w AS is_new
+           FROM arrived WINDOW w AS (PARTITION BY datetime, cod_postal, sector_economic ORDER BY received_at))
+SELECT datetime, cod_postal, sector_economic, mwh, received_at AS known_from,
+       lead(received_at) OVER (PARTITION BY datetime, cod_postal, sector_economic ORDER BY received_at) AS known_to
+FROM marked WHERE is_new"""

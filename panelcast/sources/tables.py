@@ -55,6 +55,14 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("data_baixa", T.DateType()),
         T.StructField("substituta", T.StringType()),
     ]),
+    "incidents": T.StructType([
+        T.StructField("incident_id", T.LongType()),
+        T.StructField("cod_postal", T.LongType()),
+        T.StructField("sector_economic", T.StringType()),
+        T.StructField("starts_at", T.TimestampNTZType()),
+        T.StructField("ends_at", T.TimestampNTZType()),
+        T.StructField("action", T.StringType()),
+    ]),
     "holiday_feed": T.StructType([
         T.StructField("date", T.StringType()),
         T.StructField("localName", T.StringType()),

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["demand_feed", "weather_feed", "surface_temp_feed", "zone_shapes", "stations",
-          "holiday_feed", "feed_catalog"]
+          "holiday_feed", "feed_catalog", "incidents"]
 
 
 def data_dir(scale: str) -> str:
