@@ -10,6 +10,7 @@ at a time, every token soon knows the last token of its group.
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 from itertools import count
 
@@ -26,13 +27,14 @@ from panelcast.llm.vocabulary import PIECE, PLAIN_WORD, TokenCounts, tokenizer_p
 
 #: Tokens aligned in one step, and tokens after which a block of documents is closed.
 STEP_TOKENS, BLOCK_TOKENS = 1 << 19, 1 << 22
-#: Encoded pieces of text that a worker remembers for each vocabulary, and the longest of them.
-REMEMBERED, LONGEST = 1 << 18, 64
+#: Encoded pieces of text that a worker remembers, and the longest of them.
+REMEMBERED, LONGEST = 1 << 19, 64
+#: Characters after which a text is cut for the vocabulary that is applied to whole texts.
+CHUNK = 1 << 16
+#: The start of a run of spaces inside a text.
+SPACES = re.compile("(?<=[^ ]) ")
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, block long, links binary"
-#: Stands for the tokens of a piece that don't spell it.
-MISSPELT = 0xFFFFFFFF
-
 
 def byte_letters() -> dict[str, int]:
     """The letters by which byte-level vocabularies write bytes: printable Latin-1 letters stand
@@ -42,28 +44,9 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class _Pieces(Recent):
-    """Ids of pieces of text as packed 32-bit integers, and the bytes of each token."""
-
-    spelling: list[bytes]
-
-    def pack(self, piece: str, ids: list[int]) -> bytes:
-        if b"".join([self.spelling[i] for i in ids]) != piece.encode():
-            ids = [MISSPELT]
-        return np.asarray(ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        return super().__missing__(piece) if len(piece) <= LONGEST else self.answer(piece)
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a space and ``text``."""
-        return np.frombuffer(b"".join(map(self.__getitem__, self.cut.findall(" " + text))), "<u4")
-
-
-class BytePieces(_Pieces):
-    """A byte-level vocabulary; its split pattern starts anew at every run of white space."""
-
-    cut = PIECE
+class BytePieces(Recent):
+    """A byte-level vocabulary; its split pattern starts anew at every run of white space, so the
+    ids of pieces are remembered, packed as 32-bit integers."""
 
     def __init__(self, path: str):
         super().__init__(REMEMBERED)
@@ -74,32 +57,47 @@ class BytePieces(_Pieces):
         for entry, i in vocabulary.items():
             self.spelling[i] = bytes(map(letters.__getitem__, entry)) if letters.keys() >= set(entry) else entry.encode()
 
+    def __missing__(self, piece: str) -> bytes:
+        return super().__missing__(piece) if len(piece) <= LONGEST else self.answer(piece)
+
     def answer(self, piece: str) -> bytes:
         plain = PLAIN_WORD.fullmatch(piece)
         if plain and plain[2]:
             return self[plain[1]] + self[plain[2]]
-        return self.pack(piece, self.encoder.word_ids(piece) if plain else self.encoder.library_ids(piece))
+        ids = self.encoder.word_ids(piece) if plain else self.encoder.library_ids(piece)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of ``text``, which begins with a space."""
+        return np.frombuffer(b"".join(map(self.__getitem__, PIECE.findall(text))), "<u4")
 
 
-class SpacedPieces(_Pieces):
+class SpacedPieces:
     """A sentence-piece vocabulary that puts a space before each text.
 
     If no entry has a space behind another character, no token crosses the start
-    of a run of spaces, and each run is encoded with what follows it.
+    of a run of spaces, and long texts are cut there.
     """
 
     def __init__(self, path: str):
-        super().__init__(REMEMBERED)
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         entries = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.spelling = [bytes([int(e[3:5], 16)]) if self.model.is_byte(i) else e.replace("▁", " ").encode()
                          for i, e in enumerate(entries)]
-        apart = not any("▁" in e.lstrip("▁") for e in entries)
-        self.cut = re.compile(" +[^ ]*" if apart else "(?s).+")
+        self.apart = not any("▁" in e.lstrip("▁") for e in entries)
         self.space = [self.model.piece_to_id("▁")]
 
-    def answer(self, piece: str) -> bytes:
-        return self.pack(piece, self.model.encode(piece[1:]) or self.space)
+    def parts(self, text: str, size: int = CHUNK):
+        start = 0
+        while self.apart and (cut := SPACES.search(text, start + size)):
+            yield text[start:cut.start()]
+            start = cut.start()
+        yield text[start:]
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of ``text``, which begins with a space."""
+        ids = [self.model.encode(part[1:]) or self.space for part in self.parts(text)]
+        return np.asarray(ids[0] if len(ids) == 1 else [i for part in ids for i in part], "<u4")
 
 
 @lru_cache(maxsize=1)
@@ -125,6 +123,10 @@ def last_tokens(ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         farthest = further
 
 
+def spelt(ids: np.ndarray, spelling: list[bytes]) -> bytes:
+    return b"".join(map(spelling.__getitem__, ids.tolist()))
+
+
 def sizes(spelling: list[bytes]) -> np.ndarray:
     return np.array([len(s) for s in spelling], "int64")
 
@@ -137,7 +139,7 @@ def written_ids(n: int) -> np.ndarray:
 class Aligner:
     """Aligns lists of encoded texts."""
 
-    def __init__(self, a: _Pieces, b: _Pieces):
+    def __init__(self, a: BytePieces, b: SpacedPieces):
         self.size_a, self.size_b, self.base = sizes(a.spelling), sizes(b.spelling), len(b.spelling)
         self.text = written_ids(max(len(self.size_a), len(self.size_b)))
 
@@ -196,9 +198,11 @@ def align_tokens(documents: DataFrame, byte_level: str, spaced: str) -> DataFram
         for batch in batches:
             held, tokens = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                x, y = (a.encode(text), b.encode(text)) if text else (np.zeros(0, "<u4"),) * 2
-                if (x == MISSPELT).any() or (y == MISSPELT).any():
-                    x = y = x[:0]
+                x = y = np.zeros(0, "<u4")
+                if text:
+                    x, y = a.encode(" " + text), b.encode(" " + text)
+                    if not spelt(x, a.spelling) == spelt(y, b.spelling) == (" " + text).encode():
+                        x = y = x[:0]
                 held.append((None if pd.isna(doc_id) else int(doc_id), x, y))
                 tokens += len(x) + len(y)
                 if tokens >= STEP_TOKENS:

@@ -86,6 +86,14 @@ def test_pointers_reach_the_last_token_over_a_long_chain():
     assert token_alignment.last_tokens(np.array([2, 5, 6]), np.array([1, 5, 6])).tolist() == [1, 1, 2, 1, 1, 2]
 
 
+def test_long_texts_are_cut_only_where_no_token_crosses():
+    vocabulary = token_alignment.SpacedPieces(tokenizer_path("piece_bpe_32k.model"))
+    text = " a  word\n   and more,  " * 50
+    parts = list(vocabulary.parts(text, size=7))
+    assert "".join(parts) == text and len(parts) > 100
+    assert [i for p in parts for i in vocabulary.model.encode(p[1:]) or vocabulary.space] == vocabulary.encode(text).tolist()
+
+
 def test_documents_from_the_table_match(spark, mid_root, tmp_path):
     documents = spark.read.parquet(f"{mid_root}/documents.parquet").orderBy("doc_id")
     texts = [r["text"] for r in documents.select("text").collect()][:150]
