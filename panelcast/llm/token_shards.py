@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 from itertools import accumulate
 
 import numpy as np
@@ -77,9 +78,9 @@ def write_shards(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInPandas(shards, SHARDS).write.option("maxRecordsPerFile", 1).parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """Documents from shard files: doc_id, start (ids of all documents before it), n_tokens,
-    and ``ids`` as little-endian unsigned 32-bit integers."""
+    and ``ids`` as little-endian unsigned 32-bit integers, or with ``checksums`` only their CRC-32, ``ids_crc32``."""
     stored = spark.read.schema(SHARDS).parquet(path)
     # One number per part goes through the driver; there are as many as shuffle partitions.
     totals = stored.groupBy("part").agg(F.sum("n_tokens")).orderBy("part").collect()
@@ -91,11 +92,13 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                 ids = WaveletMatrix.from_bytes(row.matrix).all().astype("<u4", copy=False)
                 lengths = np.frombuffer(row.lengths, "<i8")
                 ends = np.cumsum(lengths)
+                texts = (ids[a:b] for a, b in zip(ends - lengths, ends))
                 yield pd.DataFrame({
                     "doc_id": np.frombuffer(row.doc_ids, "<i8"), "start": starts[row.part] + row.offset + ends - lengths,
-                    "n_tokens": lengths, "ids": [ids[a:b].tobytes() for a, b in zip(ends - lengths, ends)]})
+                    "n_tokens": lengths, column: [zlib.crc32(t) if checksums else t.tobytes() for t in texts]})
 
-    read = stored.mapInPandas(documents, "doc_id long, start long, n_tokens long, ids binary")
+    column, kind = ("ids_crc32", "long") if checksums else ("ids", "binary")
+    read = stored.mapInPandas(documents, f"doc_id long, start long, n_tokens long, {column} {kind}")
     return read.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
@@ -105,7 +108,7 @@ def encode_corpus(documents: DataFrame, tokenizer: str | None = None, remembered
     spark = documents.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/token-shards-{uuid.uuid4().hex}"
     write_shards(documents, path, tokenizer or tokenizer_path("word_bpe_49k.json"), remembered=remembered)
-    return read_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_shards(spark, path, checksums=True)
 
 
 def token_shard_report(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _ByteLetters(dict):
+    """For ``str.translate``: a character as byte-level vocabularies write its bytes."""
+
+    encoder = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.encoder.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
+
 class _Memory(Recent):
     """Encoded pieces of text, the latest ``limit`` of them."""
 
@@ -40,20 +50,14 @@ class _Memory(Recent):
         super().__init__(limit)
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.mapped: dict[int, str] = {}
+        self.letters = _ByteLetters()
 
     def library_ids(self, piece: str) -> list[int]:
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def word_ids(self, word: str) -> list[int]:
         """Ids of one pre-token, given in plain letters and at most one leading space."""
-        if word[0] == " " or not word.isascii():
-            for ch in word:
-                if ord(ch) not in self.mapped:
-                    self.mapped[ord(ch)] = self.byte_level.pre_tokenize_str(ch)[0][0]
-            word = word.translate(self.mapped)
-        return [t.id for t in self.model.tokenize(word)]
+        return [t.id for t in self.model.tokenize(word.translate(self.letters))]
 
 
 class TokenCounts(_Memory):
