@@ -107,11 +107,17 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> tuple[list, list]:
         known += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     known += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known.sort()
+    near, ahead = [], 0  # known shapes that reach into the string at hand, and the first one behind it
     for m in CANDIDATE.finditer(text):
+        at = m.start()
+        near = [span for span in near if span[1] > at]
+        while ahead < len(known) and known[ahead][0] < m.end():
+            if known[ahead][2] > at:
+                near.append((known[ahead][0], known[ahead][2]))
+            ahead += 1
         if allowed.fullmatch(m[0]):
             continue
-        at = m.start()
-        for start, end in [(a, b) for a, _, b in known if a < m.end() and at < b] + [(m.end(), m.end())]:
+        for start, end in near + [(m.end(), m.end())]:
             if start - at >= WINDOW:
                 extra += [(at + a, kind, at + b) for a, kind, b in random_parts(text[at:start])]
             at = max(at, end)

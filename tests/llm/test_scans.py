@@ -1,5 +1,6 @@
 """Operators that judge each text by itself, against plain versions of the same rules."""
 
+import hashlib
 import os
 import re
 
@@ -35,6 +36,14 @@ def test_entropy_finds_random_strings_but_not_words_or_allowed_ones(documents):
     assert rows[0]["spans"] == f"entropy_mixed:4:{4 + len(random)}" and rows[0]["base"] == ""
 
 
+def test_strings_between_many_known_shapes_are_found():
+    # Digests and a key made up for the test.
+    text = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(3000))
+    key = "Zq7Lk2Xw9Vb4Nm8Rt5Yc3Hd6Jf1Gs0P"
+    known, extra = secrets.find_secrets(f"{text} {key} {text}", re.compile("(?!)"))
+    assert len(known) == 6000 and [(a, b) for a, _, b in extra] == [(len(text) + 1, len(text) + 1 + len(key))]
+
+
 @pytest.mark.parametrize("alphabet", ["abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
                                       "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"])
 def test_random_keys_of_small_alphabets_are_found(alphabet):
