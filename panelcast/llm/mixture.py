@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm import corpus
@@ -22,6 +22,8 @@ STEPS, TOLERANCE = 40, 1e-3
 
 #: Wanted share of tokens of each domain of labelled documents.
 TARGETS = {"standard": 0.97, "low_quality": 0.03, "toxic": 0.0}
+#: How often a document of a scarce domain may be used.
+MOST = 4.0
 
 
 @dataclass
@@ -146,8 +148,8 @@ def fit_rates(judged: DataFrame, targets: np.ndarray, most: float = 1.0) -> list
     return moves
 
 
-def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = 1.0) -> DataFrame:
-    """One row per document: doc_id, n_tokens, domain (the likeliest), rate, and copies.
+def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = MOST) -> DataFrame:
+    """One row per document: doc_id, n_tokens, domain (the likeliest), rate, copies, and the chance of each domain.
 
     ``copies`` is the rate rounded up or down by a hash of doc_id, so that its mean is
     the rate.  Domains without labelled documents are left out of the targets; with no
@@ -157,7 +159,7 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     model = train(documents, labelled.where(F.col("domain").isin(*targets)))
     if model is None:
         return documents.select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.lit(None).cast("string").alias("domain"),
-                                F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
+                                F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), F.lit(None).cast("map<string,double>").alias("domains"))
     judged = corpus.written(with_posteriors(documents, model), "posteriors")
     moves = fit_rates(judged, np.asarray([targets[d] for d in model.domains]), most)
 
@@ -167,19 +169,34 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
 
     best = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     luck = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 20)) / (1 << 20)
-    rated = judged.select("doc_id", "n_tokens", F.element_at(F.array(*map(F.lit, model.domains)), best).alias("domain"),
-                          rate.asNondeterministic()("posteriors").alias("rate"))
-    return rated.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
+    names = F.array(*map(F.lit, model.domains))
+    rated = judged.select("doc_id", "n_tokens", F.element_at(names, best).alias("domain"),
+                          rate.asNondeterministic()("posteriors").alias("rate"),
+                          F.map_from_arrays(names, "posteriors").alias("domains"))
+    return rated.select("doc_id", "n_tokens", "domain", "rate", F.floor(F.col("rate") + luck).cast("int").alias("copies"), "domains")
 
 
-def mixed_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = 1.0) -> DataFrame:
+def reached_shares(rates: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """One row per domain: its share of all tokens before mixing, the one wanted, and the one that the rates reach.
+
+    ``rates`` are those of ``mixing_rates``; a document counts for each domain by its chance.
+    """
+    wanted = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
+    had, used = F.col("chance") * F.col("n_tokens"), F.col("chance") * F.col("rate") * F.col("n_tokens")
+    sums = rates.select("*", F.explode("domains").alias("of", "chance")).groupBy(F.col("of").alias("domain")).agg(F.sum(had).alias("had"), F.sum(used).alias("used"))
+    of_all = lambda c: F.try_divide(c, F.sum(c).over(Window.partitionBy()))  # a few rows, one for each domain
+    return sums.select("domain", of_all("had").alias("share_before"), wanted[F.col("domain")].alias("share_wanted"),
+                       of_all("used").alias("share_reached"))
+
+
+def mixed_documents(documents: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float = MOST) -> DataFrame:
     """``documents``, each as often as ``mixing_rates`` says; rows without a doc_id stay once."""
     rates = mixing_rates(documents, labelled, targets, most).where("copies <> 1 and doc_id is not null")
-    copies = rates.groupBy(F.col("doc_id").alias("__of")).agg(F.max("copies").alias("__copies"))
-    joined = documents.join(copies, F.col("doc_id") == F.col("__of"), "left").withColumn(
-        "__copies", F.coalesce("__copies", F.lit(1)))
-    repeated = joined.where("__copies > 0").withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies")))
-    return repeated.drop("__of", "__copies")
+    of, copies = corpus.free_name(documents, "of"), corpus.free_name(documents, "copies")
+    found = rates.groupBy(F.col("doc_id").alias(of)).agg(F.max("copies").alias(copies))
+    joined = documents.join(found, F.col("doc_id") == F.col(of), "left").withColumn(copies, F.coalesce(copies, F.lit(1)))
+    repeated = joined.where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
+    return repeated.drop(of, copies)
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
@@ -190,4 +207,5 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 
 def mixture_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its likeliest domain and how often to use it to reach ``TARGETS``."""
-    return mixing_rates(corpus.read(spark, root, "documents"), labelled_domains(corpus.read(spark, root, "labels")), TARGETS)
+    rates = mixing_rates(corpus.read(spark, root, "documents"), labelled_domains(corpus.read(spark, root, "labels")), TARGETS)
+    return rates.drop("domains")

@@ -134,9 +134,9 @@ def one_of_each(documents: DataFrame, size: int = 5, similarity: Fraction = Frac
 
     Rows without a doc_id or without words stay.
     """
-    extra = near_copies(documents, size, similarity).where("component_id < doc_id").select(
-        F.col("doc_id").alias("__extra")).distinct()
-    return documents.join(extra, F.col("doc_id") == F.col("__extra"), "left_anti")
+    name = corpus.free_name(documents, "extra")
+    extra = near_copies(documents, size, similarity).where("component_id < doc_id").select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(extra, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def near_copy_report(spark: SparkSession, root: str) -> DataFrame:

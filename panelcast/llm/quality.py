@@ -108,8 +108,8 @@ def applied(rules: list[tuple[Condition, ...]], x: np.ndarray, names: list[str])
     return out
 
 
-def lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 200) -> tuple[np.ndarray, float]:
-    """Logistic weights with an absolute penalty, by accelerated proximal gradient steps."""
+def lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Logistic weights with an absolute penalty, by accelerated proximal gradient steps until they settle."""
     weights = moved = np.zeros(x.shape[1] + 1)
     design = np.hstack((x, np.ones((len(x), 1)))).astype(np.float64)
     vector = np.ones(design.shape[1])
@@ -123,7 +123,10 @@ def lasso(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 200) -> tup
         step = moved - rate * (design.T @ (1 / (1 + np.exp(-(design @ moved))) - y)) / len(y)
         new = np.sign(step) * np.maximum(np.abs(step) - shrink, 0)
         after = (1 + (1 + 4 * t * t) ** 0.5) / 2
+        settled = np.abs(new - weights).max() < 1e-4
         moved, weights, t = new + (t - 1) / after * (new - weights), new, after
+        if settled:
+            break
     return weights[:-1], float(weights[-1])
 
 
@@ -187,8 +190,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, training_rows: int =
 
 def good_documents(documents: DataFrame, labels: DataFrame, good_from: float = GOOD_FROM) -> DataFrame:
     """``documents`` without those that score below ``good_from``; rows without a doc_id stay."""
-    bad = score_quality(documents, labels).where(F.col("score") < good_from).select(F.col("doc_id").alias("__bad")).distinct()
-    return documents.join(bad, F.col("doc_id") == F.col("__bad"), "left_anti")
+    name = corpus.free_name(documents, "bad")
+    bad = score_quality(documents, labels).where(F.col("score") < good_from).select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(bad, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

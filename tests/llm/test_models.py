@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from panelcast.llm import corpus, language, mixture, quality, token_shards
+from panelcast.llm import corpus, language, mixture, near_copies, quality, token_shards
 from panelcast.llm.vocabulary import tokenizer_path
 from panelcast.llm.wavelet import WaveletMatrix
 
@@ -61,6 +61,27 @@ def test_unwanted_domain_goes_and_the_main_one_stays(documents, spark, word_make
     assert mixture.mixed_documents(docs, labelled.where("false"), {"plain": 1.0}).count() == len(texts) + 2
 
 
+def test_a_scarce_domain_is_repeated_until_it_reaches_its_share(documents, spark, word_maker):
+    rng = np.random.default_rng(8)
+    kinds = (["plain"] * 9 + ["rare"]) * 40
+    docs = documents([" ".join([*word_maker(rng, 30, 200), *(["marker"] * 3 * (k == "rare"))]) for k in kinds])
+    targets = {"plain": 0.75, "rare": 0.25}
+    rates = mixture.mixing_rates(docs, spark.createDataFrame(list(enumerate(kinds)), "doc_id long, domain string"), targets)
+    shares = {r["domain"]: r for r in mixture.reached_shares(rates, targets).collect()}
+    assert shares["rare"]["share_before"] < 0.2 and shares["rare"]["share_wanted"] == 0.25
+    assert abs(shares["rare"]["share_reached"] - 0.25) < 0.01
+
+
+def test_filters_keep_columns_whatever_their_names(documents, spark):
+    docs = documents(["one two three four five six"] * 2 + ["other words"])
+    for name in ("bad", "extra", "of", "copies", "__bad"):
+        docs = docs.withColumn(name, F.lit("own"))
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.good_documents(docs, labels).columns == docs.columns
+    assert near_copies.one_of_each(docs).columns == docs.columns and near_copies.one_of_each(docs).count() == 2
+    assert mixture.mixed_documents(docs, mixture.labelled_domains(labels), {"standard": 1.0}).columns == docs.columns
+
+
 def test_wavelet_matrix_answers_like_the_sequence():
     rng = np.random.default_rng(7)
     for n, top in ((0, 4), (1, 4), (3000, 40), (700, 49408)):
