@@ -32,8 +32,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents at the rates that bring each labelled domain to its share of tokens."""
-    return mixed_documents(docs, labelled_domains(corpus.read(spark, root, "labels")), TARGETS)
+    """Documents at the rates that bring each labelled domain to its share of tokens.
+
+    None is used twice: the stages before this one took copies out.
+    """
+    return mixed_documents(docs, labelled_domains(corpus.read(spark, root, "labels")), TARGETS, most=1.0)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
