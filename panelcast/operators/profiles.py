@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import iso_weekday
-from panelcast.functions.quantiles import nearest_rank
+from panelcast.functions.quantiles import nearest_rank, quantiles
 from panelcast.operators.integrate import MAIN_SECTORS
 
 Z_MEASURES = ["mwh_total", "mwh_industria", "mwh_residencial", "mwh_servicios",
@@ -72,9 +72,9 @@ def normalized_profiles(z: DataFrame) -> DataFrame:
 
 def yearly_trend(z: DataFrame) -> DataFrame:
     yz = z.select(F.year("datetime").cast("int").alias("year"), "mwh_total")
-    stats = yz.groupBy("year").agg(F.count("mwh_total").alias("n"),
-                                   F.median("mwh_total").alias("median"))
-    quart = nearest_rank(yz, "mwh_total", {"q1": 0.25, "q3": 0.75}, group_col="year")
+    stats = (yz.groupBy("year").agg(F.count("mwh_total").alias("n"))
+             .join(quantiles(yz, "mwh_total", {"median": 0.5}, ["year"]), "year", "left"))
+    quart = nearest_rank(yz, "mwh_total", {"q1": 0.25, "q3": 0.75}, ["year"])
     line = (stats.where(F.col("median").isNotNull())
             .agg(F.regr_slope("median", "year").alias("slope"),
                  F.regr_intercept("median", "year").alias("intercept"))
@@ -85,11 +85,11 @@ def yearly_trend(z: DataFrame) -> DataFrame:
 
 
 def compare_years(z: DataFrame, a: int = 2023, b: int = 2024) -> DataFrame:
-    y = F.year("datetime")
-    m = (z.where(y.isin(a, b))
-         .groupBy(F.month("datetime").cast("int").alias("month"))
-         .agg(F.median(F.when(y == a, F.col("mwh_total"))).alias("median_a"),
-              F.median(F.when(y == b, F.col("mwh_total"))).alias("median_b"))
+    months = z.select(F.year("datetime").alias("year"), F.month("datetime").cast("int").alias("month"), "mwh_total")
+    medians = quantiles(months.where(F.col("year").isin(a, b)), "mwh_total", {"median": 0.5}, ["year", "month"])
+    m = (medians.groupBy("month")
+         .agg(F.max(F.when(F.col("year") == a, F.col("median"))).alias("median_a"),
+              F.max(F.when(F.col("year") == b, F.col("median"))).alias("median_b"))
          .where(F.col("median_a").isNotNull() & F.col("median_b").isNotNull()))
     return m.select("month", "median_a", "median_b",
                     F.least("median_a", "median_b").alias("low"),
@@ -129,11 +129,12 @@ def holiday_effect(panel: DataFrame, flags=("es_festivo", "es_finde")) -> DataFr
         F.struct(F.lit(f).alias("flag"), F.col(f).cast("int").alias("v")) for f in flags
     ])).alias("s")).select("s.flag", "s.v", "mwh_total")
     t = F.col("mwh_total")
-    g = stacked.groupBy("flag").agg(
-        F.avg(F.when(F.col("v") == 0, t)).alias("mean_0"),
-        F.median(F.when(F.col("v") == 0, t)).alias("median_0"),
-        F.avg(F.when(F.col("v") == 1, t)).alias("mean_1"),
-        F.median(F.when(F.col("v") == 1, t)).alias("median_1"))
+    means = stacked.groupBy("flag").agg(F.avg(F.when(F.col("v") == 0, t)).alias("mean_0"),
+                                        F.avg(F.when(F.col("v") == 1, t)).alias("mean_1"))
+    medians = quantiles(stacked.where(F.col("v").isin(0, 1)), "mwh_total", {"median": 0.5}, ["flag", "v"])
+    medians = medians.groupBy("flag").agg(F.max(F.when(F.col("v") == 0, F.col("median"))).alias("median_0"),
+                                          F.max(F.when(F.col("v") == 1, F.col("median"))).alias("median_1"))
+    g = means.join(medians, "flag", "left").select("flag", "mean_0", "median_0", "mean_1", "median_1")
     return g.withColumn("reduction_pct", F.when(F.col("mean_0") != 0,
                                                 F.lit(100.0) * (F.col("mean_0") - F.col("mean_1"))
                                                 / F.col("mean_0")))
