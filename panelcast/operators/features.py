@@ -40,15 +40,22 @@ def cdd(t: Column) -> Column:
     return F.when(t.isNotNull(), F.greatest(F.lit(0.0), t - F.lit(COOLING_BASE)))
 
 
-def degree_day_features(p: DataFrame) -> DataFrame:
+def degree_day_columns() -> dict[str, Column]:
     rain = F.col("precipitacion_sum")
-    return p.select(
-        "cod_postal", "datetime",
-        hdd(F.col("temp_mean")).alias("hdd"), cdd(F.col("temp_mean")).alias("cdd"),
-        F.when(F.col("lst_celsius").isNull(), 1).otherwise(0).cast("tinyint").alias("lst_nublado"),
-        F.when(rain > 0, 1).when(rain <= 0, 0).cast("tinyint").alias("precipitacion_llueve"),
-        (F.col("hora") * F.col("es_finde")).cast("tinyint").alias("hora_x_finde"),
-        F.when(F.col("anio") == PANDEMIC_YEAR, 1).otherwise(0).cast("tinyint").alias("is_covid"))
+    return {
+        "hdd": hdd(F.col("temp_mean")), "cdd": cdd(F.col("temp_mean")),
+        "lst_nublado": F.when(F.col("lst_celsius").isNull(), 1).otherwise(0).cast("tinyint"),
+        "precipitacion_llueve": F.when(rain > 0, 1).when(rain <= 0, 0).cast("tinyint"),
+        "hora_x_finde": (F.col("hora") * F.col("es_finde")).cast("tinyint"),
+        "is_covid": F.when(F.col("anio") == PANDEMIC_YEAR, 1).otherwise(0).cast("tinyint")}
+
+
+def _keyed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return df.select("cod_postal", "datetime", *[c.alias(name) for name, c in columns.items()])
+
+
+def degree_day_features(p: DataFrame) -> DataFrame:
+    return _keyed(p, degree_day_columns())
 
 
 def cyclical_encode(p: DataFrame) -> DataFrame:
@@ -111,12 +118,12 @@ def full_frame_mean(c: Column, w: Window, size: int) -> Column:
     return F.when(F.count(c).over(w) == size, F.avg(c).over(w))
 
 
+def thermal_inertia_columns(size: int = 12) -> dict[str, Column]:
+    return {"cdd_roll_3d": full_frame_mean(cdd(F.col("temp_mean")), by_zone().rowsBetween(-(size - 1), 0), size)}
+
+
 def thermal_inertia(p: DataFrame, size: int = 12) -> DataFrame:
-    w = by_zone().rowsBetween(-(size - 1), 0)
-    c = cdd(F.col("temp_mean"))
-    base = p.select("cod_postal", "datetime", c.alias("_cdd"))
-    return base.select("cod_postal", "datetime",
-                       full_frame_mean(F.col("_cdd"), w, size).alias("cdd_roll_3d"))
+    return _keyed(p, thermal_inertia_columns(size))
 
 
 def fill_forward_backward(p: DataFrame, cols=("humedad_mean", "es_festivo", "temp_mean")) -> DataFrame:
@@ -160,18 +167,27 @@ def interpolate_covariates(p: DataFrame,
     return with_marks.select("cod_postal", "datetime", *out)
 
 
-def demand_lags(z: DataFrame, lags=(1, 2, 3, 4, 28, 56), window: int = 28) -> DataFrame:
+def demand_lag_columns(lags=(1, 2, 3, 4, 28, 56), window: int = 28) -> dict[str, Column]:
     target = F.col("mwh_total").cast("double")
     w_prev = by_zone().rowsBetween(-window, -1)
     mean = F.when(F.count(target).over(w_prev) == window, F.avg(target).over(w_prev))
     std = F.when(F.count(target).over(w_prev) == window, F.stddev_samp(target).over(w_prev))
-    return z.select("cod_postal", "datetime",
-                    *[F.lag(target, k).over(by_zone()).alias(f"lag_{k}") for k in lags],
-                    mean.alias("rolling_mean_7d"), std.alias("rolling_std_7d"))
+    return {**{f"lag_{k}": F.lag(target, k).over(by_zone()) for k in lags},
+            "rolling_mean_7d": mean, "rolling_std_7d": std}
+
+
+def demand_lags(z: DataFrame, lags=(1, 2, 3, 4, 28, 56), window: int = 28) -> DataFrame:
+    return _keyed(z, demand_lag_columns(lags, window))
 
 
 def trailing_sector_shares(z: DataFrame, months: int = 12) -> DataFrame:
     """Each main sector's share over the zone's previous 12 monthly rows."""
+    with_shares = add_sector_shares(z.select("cod_postal", "datetime", *MAIN_SECTORS), months)
+    return with_shares.drop(*MAIN_SECTORS)
+
+
+def add_sector_shares(z: DataFrame, months: int = 12) -> DataFrame:
+    """``z`` with the shares of ``trailing_sector_shares``, looked up by zone and month."""
     month = F.trunc(F.col("datetime").cast("date"), "month")
     monthly = z.groupBy("cod_postal", month.alias("_month")) \
         .agg(*[F.sum(c).alias(c) for c in MAIN_SECTORS])
@@ -184,9 +200,8 @@ def trailing_sector_shares(z: DataFrame, months: int = 12) -> DataFrame:
     shares = monthly.select("cod_postal", "_month", *[
         F.when((n_prev == months) & (denom != 0), sums[c].cast("double") / denom).alias(n)
         for c, n in names.items()])
-    return (z.select("cod_postal", "datetime", month.alias("_month"))
-            .join(shares, ["cod_postal", "_month"], "left")
-            .select("cod_postal", "datetime", *names.values()))
+    return (z.withColumn("_month", month).join(shares, ["cod_postal", "_month"], "left")
+            .select(*z.columns, *names.values()))
 
 
 def scale_series(z: DataFrame, train_end: str = TRAIN_END) -> DataFrame:

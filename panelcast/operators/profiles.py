@@ -175,6 +175,9 @@ def shared_covariates(panel: DataFrame) -> DataFrame:
 
 
 def wide_matrix(z: DataFrame, zones: list[str]) -> DataFrame:
-    """One column of target per zone on the observed time index."""
-    return (z.groupBy("datetime").pivot("cod_postal", zones)
-            .agg(F.first("mwh_total")).orderBy("datetime"))
+    """One column of target per zone, with a row for every six-hour block from the first to the last."""
+    step = F.make_dt_interval(hours=F.lit(6))
+    grid = z.agg(F.min("datetime").alias("a"), F.max("datetime").alias("b")) \
+        .select(F.explode(F.sequence("a", "b", step)).alias("datetime"))
+    wide = z.groupBy("datetime").pivot("cod_postal", zones).agg(F.first("mwh_total"))
+    return grid.join(wide, "datetime", "left").orderBy("datetime")

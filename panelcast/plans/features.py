@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import features, integrate
+from panelcast.operators import features, integrate, repair
 from panelcast.plans.common import (PANEL_SQL, ZONE_BLOCK_TOTALS_SQL, demand_blocks, holidays,
                                     panel)
 from panelcast.plans.repair import clean_panel
@@ -93,18 +93,17 @@ def clip_irradiance(spark: SparkSession, root: str) -> DataFrame:
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """The model table: repaired panel plus degree days, flags, lags, windows and shares.
 
-    Identifier and component columns are dropped at the end, leaving the
-    zone key, the time, the target and the model inputs.
+    Temperature and humidity taken from the donor station are scaled to the zone's own
+    station by month.  Identifier and component columns are dropped at the end, leaving
+    the zone key, the time, the target and the model inputs.
     """
-    p = clean_panel(spark, root).checkpoint()
-    feats = (p.join(features.degree_day_features(p), ["cod_postal", "datetime"])
-             .join(features.thermal_inertia(p), ["cod_postal", "datetime"])
-             .join(features.demand_lags(p), ["cod_postal", "datetime"])
-             .join(features.trailing_sector_shares(p), ["cod_postal", "datetime"]))
+    p = clean_panel(spark, root, scaled=repair.SCALED).checkpoint()
+    feats = features.add_sector_shares(p.withColumns({
+        **features.degree_day_columns(), **features.thermal_inertia_columns(), **features.demand_lag_columns()}))
     drop = ["mwh_industria", "mwh_residencial", "mwh_servicios", "mwh_no_especificado",
             "nombre_postal", "codi_estacio", "nombre_estacio", "nombre_local",
             "centroide_lon", "centroide_lat", "estacio_lon", "estacio_lat",
-            "temp_max", "temp_min", "semana_anio", "imputed", "repaired"]
+            "temp_max", "temp_min", "precipitacion_sum", "imputed", "repaired"]
     return feats.drop(*drop)
 
 

@@ -184,3 +184,11 @@ def test_gaps_against_the_global_grid(spark):
                      __import__("panelcast.operators.quality", fromlist=["q"]).missing_blocks(z).collect())
     expect = [("b", start + dt.timedelta(hours=6 * i)) for i in (0, 1, 4, 5, 7)]
     assert missing == expect
+
+
+def test_wide_matrix_has_a_row_for_blocks_that_every_zone_misses(spark):
+    from panelcast.operators.profiles import wide_matrix
+    t = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 18)]
+    z = spark.createDataFrame([("a", t[0], 1.0), ("b", t[1], 2.0)], "cod_postal string, datetime timestamp_ntz, mwh_total double")
+    rows = [tuple(r)[1:] for r in wide_matrix(z, ["a", "b"]).collect()]
+    assert rows == [(1.0, None), (None, None), (None, None), (None, 2.0)]
