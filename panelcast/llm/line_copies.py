@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -22,16 +23,33 @@ BITS_PER_LINE, MAX_BITS = 16, 1 << 27
 SEGMENT_BITS = 1 << 19
 #: Tasks whose filters are combined before the last step.
 FIRST_MERGE = 64
-
-
-def line_digest(line: Column) -> Column:
-    """Digest of a line without blanks at its ends and with A-Z in lower case."""
-    return F.unhex(F.md5(F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, UPPER.lower())))
+#: A repeated line is frequent if more than one in this many suspected lines is a copy of it.
+FREQUENT = 1000
 
 
 def long_line_digests(text: Column, min_length: int = MIN_LENGTH) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda x: F.char_length(F.btrim(x, F.lit(BLANKS))) >= min_length)
-    return F.array_distinct(F.transform(lines, line_digest))
+    """Digests of the different long lines, without blanks at their ends and with A-Z in lower case."""
+    keys = F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)))
+    keys = F.filter(keys, lambda x: F.char_length(x) >= min_length)
+    # Strings are told apart by hashing, binary values only by comparing each with all others.
+    digests = F.array_distinct(F.transform(keys, lambda x: F.md5(F.translate(x, UPPER, UPPER.lower()))))
+    return F.transform(digests, F.unhex)
+
+
+def _dropper(min_length: int):
+    """Function of texts and the digests of lines to drop that gives what stays and how many lines went."""
+    @F.pandas_udf("text string, n long")
+    def drop(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+        def left(text, gone):
+            if gone is None:
+                return None, 0
+            gone, lines = set(gone), text.split("\n")
+            keys = (line.strip(BLANKS) for line in lines)
+            kept = [line for line, key in zip(lines, keys)
+                    if len(key) < min_length or hashlib.md5(key.encode().lower()).digest() not in gone]
+            return "\n".join(kept), len(lines) - len(kept)
+        return pd.DataFrame([left(*row) for row in zip(texts, drops)], columns=["text", "n"])
+    return drop
 
 
 def _bits(rows: pd.Series, n_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,28 +133,33 @@ def repeated_lines(documents: DataFrame, min_length: int = MIN_LENGTH, min_docum
 
     suspects = digests.where("doc_id is not null").mapInPandas(suspected, "doc_id long, line binary")
     suspects = corpus.written(suspects, "suspects")
-    repeated = suspects.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
-    extra = suspects.join(repeated.where(F.col("n") >= min_documents), "line").where("doc_id <> keeper")
+    repeated = (suspects.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeper"))
+                .where(F.col("n") >= min_documents))
+    # At most FREQUENT lines are frequent, so they fit in memory, and no task gets all rows of one.
+    frequent = F.col("n") * FREQUENT > suspects.count()
+    common = F.broadcast(repeated.where(frequent))
+    others = suspects.join(common, "line", "left_anti").join(repeated.where(~frequent), "line")
+    extra = suspects.join(common, "line").unionByName(others).where("doc_id <> keeper")
     return extra.groupBy("doc_id").agg(F.collect_set("line").alias("drops"))
 
 
-def without_repeated_lines(documents: DataFrame, **limits: int) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, min_length: int = MIN_LENGTH,
+                           min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_dropped``.
 
     Null and empty texts are one empty line.  Documents without a doc_id keep all
-    their lines and do not count as holders.  Rows that share a doc_id lose the same
-    lines.  Existing columns ``n_lines`` and ``n_dropped`` are replaced.
+    their lines and do not count as holders.  Rows that share a doc_id each count as a
+    holder and lose the same lines.  Existing columns ``n_lines`` and ``n_dropped`` are replaced.
     """
-    drops = repeated_lines(documents, **limits).withColumnRenamed("doc_id", "of_doc")
+    drops = repeated_lines(documents, min_length, min_documents).withColumnRenamed("doc_id", "of_doc")
     name = corpus.free_name(documents, "drops")
     text = F.coalesce(F.col("text"), F.lit(""))
     joined = documents.join(drops.withColumnRenamed("drops", name), F.col("doc_id") == F.col("of_doc"), "left")
-    lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains(F.col(name), line_digest(x)))
-    left = F.when(F.col(name).isNull(), lines).otherwise(kept)
-    found = joined.withColumn(name, left).withColumn("n_lines", F.size(lines).cast("long"))
-    found = found.withColumn("n_dropped", F.col("n_lines") - F.size(name))
-    return found.withColumn("text", F.array_join(name, "\n")).drop(name, "of_doc")
+    # Only texts that lose lines go through Python.
+    left = _dropper(min_length)(F.when(F.col(name).isNotNull(), text), F.col(name))
+    found = joined.withColumn(name, left).withColumn("n_lines", F.size(F.split(text, "\n")).cast("long"))
+    return (found.withColumn("n_dropped", F.col(f"{name}.n")).withColumn("text", F.coalesce(F.col(f"{name}.text"), text))
+            .drop(name, "of_doc"))
 
 
 def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:

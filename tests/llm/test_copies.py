@@ -55,6 +55,30 @@ def test_repeated_lines(documents):
     assert [(rows[i]["n_lines"], rows[i]["text"]) for i in (7, 8, 9, 10)] == [(1, ""), (1, ""), (2, "\n"), (2, "short\nshort")]
 
 
+def brute_lines(texts, min_length, min_documents):
+    def key(line):
+        return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(line_copies.BLANKS))
+    holders = defaultdict(set)
+    for i, t in enumerate(texts):
+        for line in (t or "").split("\n"):
+            holders[key(line)].add(i)
+    gone = {k: max(h) for k, h in holders.items() if len(k) >= min_length and len(h) >= min_documents}
+    return {i: "\n".join(x for x in (t or "").split("\n") if gone.get(key(x), i) == i) for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("frequent", [1000, 3])
+def test_repeated_lines_equal_brute_force(documents, monkeypatch, frequent):
+    monkeypatch.setattr(line_copies, "FREQUENT", frequent)  # 3: few lines count as frequent
+    rng = np.random.default_rng(6)
+    lines = ["", "\r", "ÀÉ x", *[f"{'Ab' if k % 2 else 'é'} line {k} " + "\t" * (k % 3) for k in range(60)]]
+    weights = 1 / np.arange(1, len(lines) + 1)
+    texts = [None, *["\n".join(rng.choice(lines, rng.integers(0, 12), p=weights / weights.sum())) for _ in range(80)]]
+    long = "\n".join(f"line {k} of a text that others repeat" for k in range(20_000))
+    texts += [long, long.upper(), long + "\nown", long]
+    left = line_copies.without_repeated_lines(documents(texts), min_length=4, min_documents=4)
+    assert {r["doc_id"]: r["text"] for r in left.select("doc_id", "text").collect()} == brute_lines(texts, 4, 4)
+
+
 def brute_components(texts, size, p, q):
     def shingles(t):
         w = [x for x in re.split(f"{BLANK}+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) if x]
