@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,21 +47,30 @@ def stl_decompose(z: DataFrame, total_key: str = "TOTAL") -> DataFrame:
     return decompose(grid.unionByName(total_grid))
 
 
+def nested_errors(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Squared error of the least-squares fit of ``y`` on the first 0, 1, 2, … columns of ``x``.
+
+    One orthogonal factorisation serves all of these fits.  Columns that depend on
+    earlier ones would share their part of it at random, so then each fit is made by itself.
+    """
+    scale = np.linalg.norm(x, axis=0)
+    r = np.linalg.qr(np.column_stack([x / np.where(scale > 0, scale, 1.0), y]), mode="r")
+    k = x.shape[1]
+    if len(r) <= k or np.abs(np.diag(r)[:k]).min() < 1e-10:
+        fits = [y - x[:, :i] @ np.linalg.lstsq(x[:, :i], y, rcond=None)[0] for i in range(k + 1)]
+        return np.array([e @ e for e in fits])
+    return np.cumsum(r[::-1, -1] ** 2)[::-1]
+
+
 def stationarity_tests(z: DataFrame) -> DataFrame:
     """ADF (constant, lag by AIC) and KPSS (level, automatic bandwidth) per zone."""
 
     def test_zone(pdf):
-        import numpy as np
         import pandas as pd
 
         def norm_cdf(v):
             return 0.5 * math.erfc(-v / math.sqrt(2.0))
 
-        def ols(yv, xm):
-            beta, _, rank, _ = np.linalg.lstsq(xm, yv, rcond=None)
-            resid = yv - xm @ beta
-            return beta, resid, rank
-
         def adf(x):
             n = len(x)
             maxlag = int(math.ceil(12.0 * (n / 100.0) ** 0.25))
@@ -68,26 +78,22 @@ def stationarity_tests(z: DataFrame) -> DataFrame:
             dx = np.diff(x)
 
             def design(p, start):
-                rows = range(start, len(dx))
-                ylag = np.array([x[t] for t in rows])
-                cols = [ylag, np.ones(len(ylag))]
-                for j in range(1, p + 1):
-                    cols.append(np.array([dx[t - j] for t in rows]))
-                return np.array([dx[t] for t in rows]), np.column_stack(cols)
+                m = len(dx)
+                cols = [x[start:m], np.ones(m - start)] + [dx[start - j:m - j] for j in range(1, p + 1)]
+                return dx[start:], np.column_stack(cols)
 
             best, best_aic = 0, None
-            for p in range(maxlag + 1):
-                yv, xm = design(p, maxlag)
-                _, resid, _ = ols(yv, xm)
-                m = len(yv)
-                sse = float(resid @ resid)
+            yv, xm = design(maxlag, maxlag)
+            m = len(yv)
+            for p, sse in enumerate(nested_errors(yv, xm)[2:]):
                 if sse <= 0:
                     continue
-                aic = m * math.log(sse / m) + 2 * xm.shape[1]
+                aic = m * math.log(sse / m) + 2 * (p + 2)
                 if best_aic is None or aic < best_aic:
                     best, best_aic = p, aic
             yv, xm = design(best, best)
-            beta, resid, _ = ols(yv, xm)
+            beta = np.linalg.lstsq(xm, yv, rcond=None)[0]
+            resid = yv - xm @ beta
             m, k = xm.shape
             s2 = float(resid @ resid) / (m - k)
             cov = s2 * np.linalg.pinv(xm.T @ xm)
