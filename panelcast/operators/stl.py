@@ -31,6 +31,48 @@ def neighbours(at: np.ndarray, x: np.ndarray, q: int) -> tuple[np.ndarray, np.nd
     return index, offset, np.where(weight.sum(axis=1, keepdims=True) > 0, weight, 1.0)
 
 
+class Smoother:
+    """Local lines through one or several series that lie end to end.
+
+    ``parts`` holds, for each series, the neighbours of the evenly spaced points to fit.
+    Away from gaps and ends all points of a wide fit see their neighbours at the same
+    distances, so its weighted sums are moving sums there; only the other points look
+    their neighbours up.
+    """
+
+    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], lengths: list[int]):
+        self.parts, self.starts = parts, np.cumsum([0, *lengths])
+        k = max(index.shape[1] for index, _, _ in parts)
+        wide = lambda rows: np.pad(rows, ((0, 0), (0, k - rows.shape[1])))
+        index = np.vstack([wide(part[0] + start) for part, start in zip(parts, self.starts)])
+        offset, weight = (np.vstack([wide(part[i]) for part in parts]) for i in (1, 2))
+        even = np.arange(k) - k // 2
+        plain = (offset == even).all(axis=1) & (k > 8)
+        self.plain, self.first = np.flatnonzero(plain), index[plain, 0]
+        self.other, self.index = np.flatnonzero(~plain), index[~plain]
+        self.kernels = [weight[self.plain[0]] * even ** p for p in range(3)] if len(self.plain) else []
+        self.weights = [weight[~plain] * offset[~plain] ** p for p in range(3)]
+
+    def _sums(self, values: np.ndarray, power: int) -> np.ndarray:
+        out = np.empty(len(self.plain) + len(self.other))
+        if len(self.plain):
+            out[self.plain] = np.correlate(values, self.kernels[power], "valid")[self.first]
+        out[self.other] = np.einsum("ij,ij->i", self.weights[power], values[self.index])
+        return out
+
+    def __call__(self, y: np.ndarray, trust: np.ndarray) -> np.ndarray:
+        """Fits to ``y``; ``trust`` weighs each observation."""
+        total = self._sums(trust, 0)
+        if total.min() <= 1e-6:
+            return np.concatenate([loess(y[a:b], trust[a:b], near)
+                                   for near, a, b in zip(self.parts, self.starts, self.starts[1:])])
+        weighted = trust * y
+        centre, mean = self._sums(trust, 1) / total, self._sums(weighted, 0) / total
+        variance = self._sums(trust, 2) / total - centre ** 2
+        slope = np.where(variance > 1e-9, (self._sums(weighted, 1) / total - centre * mean) / np.maximum(variance, 1e-9), 0.0)
+        return mean - slope * centre
+
+
 def loess(y: np.ndarray, trust: np.ndarray, near: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """Local lines through ``y`` at the evenly spaced points ``near`` was made for.
 
@@ -71,23 +113,22 @@ def stl(y: np.ndarray, period: int, seasonal: int = 7, inner: int = 2,
     n, seen = len(y), np.flatnonzero(~np.isnan(y))
     if n < 2 * period or len(np.unique(seen % period)) < period:
         return None
-    phases = []
-    for p in range(period):
-        own = seen[seen % period == p]
-        seasons = np.arange(-1, len(range(p, n, period)) + 1)
-        phases.append((p, own, neighbours(own // period, seasons, seasonal)))
+    phases = [seen[seen % period == p] for p in range(period)]
+    smooth_phases = Smoother([neighbours(own // period, np.arange(-1, len(range(p, n, period)) + 1), seasonal)
+                              for p, own in enumerate(phases)], [len(own) for own in phases])
+    by_phase = np.concatenate(phases)
+    place = np.concatenate([np.arange(p, n + 2 * period, period) for p in range(period)])
     everywhere = np.arange(n)
-    near_trend = neighbours(seen, everywhere, _odd(1.5 * period / (1 - 1.5 / seasonal)))
-    near_low = neighbours(everywhere, everywhere, _odd(period))
+    smooth_trend = Smoother([neighbours(seen, everywhere, _odd(1.5 * period / (1 - 1.5 / seasonal)))], [len(seen)])
+    smooth_low = Smoother([neighbours(everywhere, everywhere, _odd(period))], [n])
     trend, trust, even = np.zeros(n), np.ones(n), np.ones(n)
     cycle = np.empty(n + 2 * period)
     for step in range(outer + 1):
         for _ in range(inner):
-            for p, own, near in phases:
-                cycle[p::period] = loess((y - trend)[own], trust[own], near)
+            cycle[place] = smooth_phases((y - trend)[by_phase], trust[by_phase])
             low = _moving_mean(_moving_mean(_moving_mean(cycle, period), period), 3)
-            season = cycle[period:period + n] - loess(low, even, near_low)
-            trend = loess((y - season)[seen], trust[seen], near_trend)
+            season = cycle[period:period + n] - smooth_low(low, even)
+            trend = smooth_trend((y - season)[seen], trust[seen])
         if step < outer:
             miss = np.abs(y - trend - season)[seen]
             limit = 6 * np.median(miss)

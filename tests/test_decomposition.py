@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 
 from panelcast.operators import series
-from panelcast.operators.stl import stl
+from panelcast.operators.stl import Smoother, loess, neighbours, stl
 
 
 def test_trend_and_season_survive_gaps_ends_and_outliers(spark):
@@ -34,3 +34,15 @@ def test_a_line_with_a_fixed_season_is_split_exactly():
     season = np.tile(np.arange(28) - 13.5, 8)
     trend, seasonal = stl(3 + 0.5 * t + season, 28)
     assert np.allclose(trend, 3 + 0.5 * t) and np.allclose(seasonal, season)
+
+
+def test_moving_sums_give_the_same_local_lines_as_looking_neighbours_up():
+    rng = np.random.default_rng(3)
+    seen = np.delete(np.arange(300), [40, 41, 42, 180])
+    y, trust = rng.normal(size=len(seen)).cumsum(), rng.random(len(seen))
+    near = neighbours(seen, np.arange(300), 21)
+    smooth = Smoother([near], [len(seen)])
+    assert len(smooth.plain) > 200
+    assert np.allclose(smooth(y, trust), loess(y, trust, near), atol=1e-9)
+    trust[100:140] = 0.0
+    assert np.allclose(smooth(y, trust), loess(y, trust, near), atol=1e-9)
