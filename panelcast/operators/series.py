@@ -148,8 +148,8 @@ def stationarity_tests(z: DataFrame) -> DataFrame:
     schema = ("cod_postal string, n long, adf_stat double, adf_p double, adf_lags long, "
               "adf_stationary boolean, kpss_stat double, kpss_p double, kpss_lags long, "
               "kpss_stationary boolean")
-    grid = regularize_series(z).select("cod_postal", "datetime", "target")
-    return grid.groupBy("cod_postal").applyInPandas(test_zone, schema)
+    known = z.select("cod_postal", "datetime", F.col("mwh_total").cast("double").alias("target"))
+    return known.groupBy("cod_postal").applyInPandas(test_zone, schema)
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
