@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import integrate, quality
-from panelcast.plans.common import PANEL_SQL, ZONE_BLOCK_TOTALS_SQL, demand_blocks, panel
+from panelcast.plans.common import PANEL_SQL, ZONE_BLOCK_TOTALS_SQL, demand_blocks, panel, stored_demand_blocks
 from panelcast.sources.tables import read_feed
 
 
@@ -26,7 +26,7 @@ def outage_report(spark: SparkSession, root: str) -> DataFrame:
 
 def gap_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing blocks per zone and day against the global six-hour grid."""
-    return quality.gap_report(demand_blocks(spark, root))
+    return quality.gap_report(stored_demand_blocks(spark, root))
 
 
 def median_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def exceedances(spark: SparkSession, root: str) -> DataFrame:
 
 def level_shift_audit(spark: SparkSession, root: str) -> DataFrame:
     """Zones whose monthly demand leaves 0.5–1.5 × baseline for two months running."""
-    return quality.level_shift_audit(demand_blocks(spark, root))
+    return quality.level_shift_audit(stored_demand_blocks(spark, root))
 
 
 def modelling_zones(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import features, profiles, spatial
 from panelcast.plans.common import (PANEL_SQL, ZONE_BLOCK_TOTALS_SQL, ZONE_STATION_MAP_SQL,
-                                    demand_blocks, panel, stations, zone_map)
+                                    demand_blocks, panel, stations, stored_demand_blocks, zone_map)
 
 
 def total_series(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +78,7 @@ def shared_covariates(spark: SparkSession, root: str) -> DataFrame:
 
 def wide_matrix(spark: SparkSession, root: str) -> DataFrame:
     """One target column per zone on the time index (zones are a small dimension)."""
-    z = demand_blocks(spark, root)
+    z = stored_demand_blocks(spark, root)
     zones = [r[0] for r in z.select("cod_postal").distinct().orderBy("cod_postal").collect()]
     return profiles.wide_matrix(z, zones)
 
