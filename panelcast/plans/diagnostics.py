@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import profiles, series
-from panelcast.plans.common import demand_blocks, panel, station_blocks, stations
+from panelcast.plans.common import demand_blocks, panel, station_blocks, stations, stored_demand_blocks
+from panelcast.session import checkpoint_dir
 
 SAMPLE_SIZE = 8000
 SAMPLE_SEED = 42
@@ -14,7 +15,7 @@ SAMPLE_SEED = 42
 
 def stl_decompose(spark: SparkSession, root: str) -> DataFrame:
     """Trend, seasonal (period 28) and residual of every zone and the city total."""
-    return series.stl_decompose(demand_blocks(spark, root))
+    return series.stl_decompose(stored_demand_blocks(spark, root))
 
 
 def stationarity(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +35,9 @@ def kpss_test(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Zones grouped into k clusters by normalised monthly profile."""
-    return series.cluster_profiles(profiles.normalized_profiles(demand_blocks(spark, root)))
+    checkpoint_dir(spark)
+    # The clustering passes over the profiles, twelve rows for each zone, many times.
+    return series.cluster_profiles(profiles.normalized_profiles(stored_demand_blocks(spark, root)).checkpoint())
 
 
 def donor_pair(spark: SparkSession, root: str) -> tuple[str, str]:
