@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import iso_weekday
 from panelcast.functions.quantiles import nearest_rank, quantiles
 from panelcast.operators.integrate import MAIN_SECTORS
+from panelcast.session import stored
 
 Z_MEASURES = ["mwh_total", "mwh_industria", "mwh_residencial", "mwh_servicios",
               "mwh_no_especificado"]
@@ -155,9 +156,9 @@ def weather_flag_rates(flags: DataFrame) -> DataFrame:
 
 
 def zone_year_means(panel: DataFrame) -> DataFrame:
-    per = panel.groupBy("cod_postal", "anio").agg(F.avg("mwh_total").alias("mean_target"),
-                                                  F.avg("temp_mean").alias("mean_temp"),
-                                                  F.avg("lst_celsius").alias("mean_lst"))
+    per = stored(panel.groupBy("cod_postal", "anio").agg(F.avg("mwh_total").alias("mean_target"),
+                                                         F.avg("temp_mean").alias("mean_temp"),
+                                                         F.avg("lst_celsius").alias("mean_lst")))
     bounds = per.groupBy("anio").agg(F.percentile("mean_target", 0.1).alias("p10_target"),
                                      F.percentile("mean_target", 0.95).alias("p95_target"))
     return per.join(bounds, "anio", "left").select(
