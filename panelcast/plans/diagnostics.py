@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import profiles, series
 from panelcast.plans.common import demand_blocks, panel, station_blocks, stations, stored_demand_blocks
-from panelcast.session import checkpoint_dir
+from panelcast.session import stored
 
 SAMPLE_SIZE = 8000
 SAMPLE_SEED = 42
@@ -35,9 +35,8 @@ def kpss_test(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Zones grouped into k clusters by normalised monthly profile."""
-    checkpoint_dir(spark)
     # The clustering passes over the profiles, twelve rows for each zone, many times.
-    return series.cluster_profiles(profiles.normalized_profiles(stored_demand_blocks(spark, root)).checkpoint())
+    return series.cluster_profiles(stored(profiles.normalized_profiles(stored_demand_blocks(spark, root))))
 
 
 def donor_pair(spark: SparkSession, root: str) -> tuple[str, str]:
