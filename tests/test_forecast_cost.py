@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from panelcast.operators import forecast
+from panelcast.operators import alerts, forecast
 
 
 def blocks(spark):
@@ -23,3 +23,12 @@ def test_last_values_look_up_only_blocks_before_an_origin(spark):
     first = 47  # the block before 2025
     assert all(r.y_hat == first + (r.y - first - 1) // 5 * 5 for r in got.collect())
     assert re.search(r"Filter .*% 30\) = 0", plan_of(got))
+
+
+def test_the_board_joins_forecasts_of_the_shown_blocks_alone(spark):
+    z = blocks(spark)
+    row = alerts.alert_board(z, as_of="2025-02-01 18:00:00").first()
+    now = 43 * 4 + 3
+    assert row.recent == [now - 3, now - 2, now - 1, now] and row.forecast == [now - 27 + i for i in range(12)]
+    filters = [line for line in plan_of(alerts.alert_board(z)).splitlines() if "Filter" in line]
+    assert sum("2025-10-03 18:00:00" in line for line in filters) >= 2
