@@ -32,3 +32,10 @@ def test_the_board_joins_forecasts_of_the_shown_blocks_alone(spark):
     assert row.recent == [now - 3, now - 2, now - 1, now] and row.forecast == [now - 27 + i for i in range(12)]
     filters = [line for line in plan_of(alerts.alert_board(z)).splitlines() if "Filter" in line]
     assert sum("2025-10-03 18:00:00" in line for line in filters) >= 2
+
+
+def test_all_levels_of_a_zone_come_from_one_percentile(spark):
+    z = blocks(spark)
+    for job in (alerts.calibrate_alerts, alerts.residual_intervals):
+        aggregates = [line for line in plan_of(job(z)).splitlines() if "Aggregate" in line]
+        assert max(line.count("percentile(") for line in aggregates) == 1
