@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from panelcast.operators import clean, incidents
+from panelcast.plans import repair
 
 Z = "cod_postal string, datetime timestamp_ntz, mwh_total long, mwh_industria long, mwh_residencial long, " \
     "mwh_servicios long, mwh_no_especificado long"
@@ -76,3 +78,19 @@ def test_what_was_known_at_any_moment_is_the_clean_table_of_that_moment(spark, s
         known = known.select(*table.columns)
         assert known.exceptAll(table).isEmpty() and table.exceptAll(known).isEmpty()
     history.unpersist()
+
+
+def test_typical_is_the_median_of_the_slot_in_the_reference_years():
+    value = np.array([1.0, 9.0, 4.0, np.nan, 100.0, 50.0, 7.0, 2.0])
+    year = np.array([2019, 2019, 2021, 2021, 2020, 2022, 2022, 2022])
+    slot = np.array([5, 5, 5, 5, 5, 5, 5, 8])
+    trusted = np.array([True, True, True, True, True, True, False, True])
+    got = incidents.typical_of(value, year, slot, trusted)
+    assert np.isnan(got[[0, 1, 7]]).all()  # nothing before 2019, nothing in slot 8
+    assert got[2:7].tolist() == [5.0, 5.0, 5.0, 4.0, 4.0]
+
+
+def test_values_are_not_joined_to_their_own_typical_values(spark, small_root):
+    found = repair.propose_incidents(spark, small_root)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join" in line for line in plan.splitlines()) == 1  # with the register
