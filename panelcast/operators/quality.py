@@ -104,34 +104,34 @@ def monthly_against_baseline(z: DataFrame, baseline_years=(2019, 2022),
     The baseline is the zone's mean target over rows of the same month number
     in the baseline years.
     """
-    y, m = F.year("datetime"), F.month("datetime")
-    lo, hi = baseline_years
-    base = (z.where(y.between(lo, hi)).groupBy("cod_postal", m.alias("mnum"))
-            .agg(F.avg("mwh_total").alias("baseline")))
-    cur = (z.where(y > after_year)
-           .groupBy("cod_postal", y.alias("yr"), m.alias("mnum"))
-           .agg(F.avg("mwh_total").alias("mean_target")))
-    return cur.join(base, ["cod_postal", "mnum"], "left")
+    return months_and_baseline(z, baseline_years).where(F.col("yr") > after_year)
+
+
+def months_and_baseline(z: DataFrame, baseline_years) -> DataFrame:
+    """All months of each zone, with mean target and baseline, in one pass over the blocks."""
+    target = F.col("mwh_total").cast("double")
+    months = (z.groupBy("cod_postal", F.year("datetime").alias("yr"), F.month("datetime").alias("mnum"))
+              .agg(F.sum(target).alias("_sum"), F.count(target).alias("_n")))
+    same_month = Window.partitionBy("cod_postal", "mnum")
+    in_baseline = F.col("yr").between(*baseline_years)
+    total, n = (F.sum(F.when(in_baseline, F.col(c))).over(same_month) for c in ("_sum", "_n"))
+    return months.select("cod_postal", "yr", "mnum", F.try_divide("_sum", "_n").alias("mean_target"),
+                         F.try_divide(total, n).alias("baseline"))
 
 
 def level_shift_audit(z: DataFrame, baseline_years=(2019, 2022), lo: float = 0.5,
                       hi: float = 1.5, min_run: int = 2) -> DataFrame:
-    months = monthly_against_baseline(z, baseline_years, baseline_years[1])
     ratio = F.try_divide(F.col("mean_target"), F.col("baseline"))
-    out_rows = (months.withColumn("ratio", ratio)
-                .where((F.col("ratio") < lo) | (F.col("ratio") > hi))
-                .withColumn("_idx", F.col("yr") * 12 + F.col("mnum")))
-    w = Window.partitionBy("cod_postal").orderBy("_idx")
-    runs = (out_rows.withColumn("_run", F.col("_idx") - F.row_number().over(w))
-            .groupBy("cod_postal", "_run").agg(F.count(F.lit(1)).alias("_len"))
+    out = (F.col("yr") > baseline_years[1]) & ((ratio < lo) | (ratio > hi))
+    months = months_and_baseline(z, baseline_years).select(
+        "cod_postal", (F.col("yr") * 12 + F.col("mnum")).alias("_idx"), F.coalesce(out, F.lit(False)).alias("_out"))
+    # Months inside the limits stay as rows that count nothing, so every zone has a result.
+    w = Window.partitionBy("cod_postal", "_out").orderBy("_idx")
+    runs = (months.withColumn("_run", F.when(F.col("_out"), F.col("_idx") - F.row_number().over(w)))
+            .groupBy("cod_postal", "_run").agg(F.count_if("_out").alias("_len"))
             .groupBy("cod_postal").agg(F.sum("_len").cast("int").alias("n_months_out"),
                                        F.max("_len").cast("int").alias("longest_run")))
-    zones = z.select("cod_postal").distinct()
-    return (zones.join(runs, "cod_postal", "left")
-            .select("cod_postal",
-                    F.coalesce("n_months_out", F.lit(0)).alias("n_months_out"),
-                    F.coalesce("longest_run", F.lit(0)).alias("longest_run"),
-                    (F.coalesce("longest_run", F.lit(0)) >= min_run).alias("excluded")))
+    return runs.select("cod_postal", "n_months_out", "longest_run", (F.col("longest_run") >= min_run).alias("excluded"))
 
 
 def shift_balance(z: DataFrame, baseline_years=(2019, 2022)) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import integrate, quality
 from panelcast.plans.common import PANEL_SQL, ZONE_BLOCK_TOTALS_SQL, demand_blocks, panel, stored_demand_blocks
+from panelcast.session import stored
 from panelcast.sources.tables import read_feed
 
 
@@ -41,7 +42,7 @@ def exceedances(spark: SparkSession, root: str) -> DataFrame:
 
 def level_shift_audit(spark: SparkSession, root: str) -> DataFrame:
     """Zones whose monthly demand leaves 0.5–1.5 × baseline for two months running."""
-    return quality.level_shift_audit(stored_demand_blocks(spark, root))
+    return stored(quality.level_shift_audit(demand_blocks(spark, root)))
 
 
 def modelling_zones(spark: SparkSession, root: str) -> DataFrame:
