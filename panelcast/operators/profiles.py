@@ -6,7 +6,7 @@ per-zone statistic must be joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import iso_weekday
@@ -126,13 +126,20 @@ def category_summary(panel: DataFrame,
 
 
 def holiday_effect(panel: DataFrame, flags=("es_festivo", "es_finde")) -> DataFrame:
-    stacked = panel.select("mwh_total", F.explode(F.array(*[
+    # Means and medians need no more than how often each value occurs, so the panel is computed once.
+    counts = stored(panel.groupBy(*flags, "mwh_total").agg(F.count(F.lit(1)).alias("cnt")))
+    stacked = counts.select("mwh_total", "cnt", F.explode(F.array(*[
         F.struct(F.lit(f).alias("flag"), F.col(f).cast("int").alias("v")) for f in flags
-    ])).alias("s")).select("s.flag", "s.v", "mwh_total")
-    t = F.col("mwh_total")
-    means = stacked.groupBy("flag").agg(F.avg(F.when(F.col("v") == 0, t)).alias("mean_0"),
-                                        F.avg(F.when(F.col("v") == 1, t)).alias("mean_1"))
-    medians = quantiles(stacked.where(F.col("v").isin(0, 1)), "mwh_total", {"median": 0.5}, ["flag", "v"])
+    ])).alias("s")).select("s.flag", "s.v", "mwh_total", "cnt")
+
+    def mean(v: int) -> Column:
+        known = (F.col("v") == v) & F.col("mwh_total").isNotNull()
+        return F.try_divide(F.sum(F.when(known, F.col("mwh_total").cast("double") * F.col("cnt"))),
+                            F.sum(F.when(known, F.col("cnt"))))
+
+    means = stacked.groupBy("flag").agg(mean(0).alias("mean_0"), mean(1).alias("mean_1"))
+    medians = quantiles(stacked.where(F.col("v").isin(0, 1)), "mwh_total", {"median": 0.5}, ["flag", "v"],
+                        weight=F.col("cnt"))
     medians = medians.groupBy("flag").agg(F.max(F.when(F.col("v") == 0, F.col("median"))).alias("median_0"),
                                           F.max(F.when(F.col("v") == 1, F.col("median"))).alias("median_1"))
     g = means.join(medians, "flag", "left").select("flag", "mean_0", "median_0", "mean_1", "median_1")

@@ -1,8 +1,9 @@
 """Reports compute their input once, and give the same rows as separate passes would."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import forecast, quality
+from panelcast.operators import forecast, profiles, quality
 
 
 def blocks(spark, days=900, start="2022-06-01 00:00:00"):
@@ -23,3 +24,11 @@ def test_the_audit_shuffles_blocks_once_and_keeps_zones_without_shifts(spark):
     assert executed(audit).count("Range (") == 1
     assert {r.cod_postal: (r.n_months_out, r.longest_run, r.excluded) for r in audit.collect()} == {
         "01000": (0, 0, False), "01001": (0, 0, False), "01002": (6, 6, True)}
+
+
+def test_holiday_effect_reads_the_panel_once(spark):
+    rows = [(1, 0, 10), (0, 0, 20), (0, 1, 20), (0, 0, 50), (0, 1, None)]
+    effect = profiles.holiday_effect(spark.createDataFrame(rows, "es_festivo int, es_finde int, mwh_total long"))
+    assert "ExistingRDD" not in executed(effect)
+    got = {r.flag: (r.mean_0, r.median_0, r.mean_1, r.median_1, r.reduction_pct) for r in effect.collect()}
+    assert got == {"es_festivo": (30, 20, 10, 10, pytest.approx(200 / 3)), "es_finde": (pytest.approx(80 / 3), 20, 20, 20, 25)}
