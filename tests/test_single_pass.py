@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import forecast, profiles, quality
+from panelcast.plans import forecasting
 
 
 def blocks(spark, days=900, start="2022-06-01 00:00:00"):
@@ -32,3 +33,16 @@ def test_holiday_effect_reads_the_panel_once(spark):
     assert "ExistingRDD" not in executed(effect)
     got = {r.flag: (r.mean_0, r.median_0, r.mean_1, r.median_1, r.reduction_pct) for r in effect.collect()}
     assert got == {"es_festivo": (30, 20, 10, 10, pytest.approx(200 / 3)), "es_finde": (pytest.approx(80 / 3), 20, 20, 20, 25)}
+
+
+@pytest.fixture
+def kept(monkeypatch):
+    """Columns of the tables that a job stores."""
+    found, real = [], forecasting.stored
+    monkeypatch.setattr(forecasting, "stored", lambda df: found.append(df.columns) or real(df))
+    return found
+
+
+def test_zones_are_scored_once_for_both_exports(spark, small_root, tmp_path, kept):
+    assert forecasting.export_scores(spark, small_root, str(tmp_path)).count() > 0
+    assert [c[:2] for c in kept] == [["cod_postal", "n"]]
