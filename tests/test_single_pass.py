@@ -46,3 +46,8 @@ def kept(monkeypatch):
 def test_zones_are_scored_once_for_both_exports(spark, small_root, tmp_path, kept):
     assert forecasting.export_scores(spark, small_root, str(tmp_path)).count() > 0
     assert [c[:2] for c in kept] == [["cod_postal", "n"]]
+
+
+def test_zones_are_scored_once_for_ranks_and_wins(spark, small_root, kept):
+    assert forecasting.paired_model_comparison(spark, small_root).count() == 1
+    assert [c[:2] for c in kept] == [["model", "cod_postal"]]
